@@ -130,3 +130,55 @@ def page_categories(allowed: DataFrame) -> DataFrame:
     nodes = _cut(nodes)
     labels = inherit_labels(nodes)
     return nodes.select(*RUN, "node", "link_id", "role").join(labels, [*RUN, "node"])
+
+
+def spread_from_roots(roots: DataFrame, edges: DataFrame, keys: list[str] = RUN) -> DataFrame:
+    """Fewest-step depth of every node reachable from any root, and the best root that reaches it.
+
+    ``roots``: keys + ``node``, ``rank`` (an orderable struct; smaller is better), ``label``.
+    ``edges``: keys + ``src``, ``dst``.  Returns keys + ``node``, ``depth``, ``label`` where the
+    label is that of the smallest-ranked root reaching the node, whatever its distance.  Both
+    values only decrease, so the loop re-visits a node only when one improves and stops when a
+    round improves nothing.
+    """
+    parts = max(edges.sparkSession.sparkContext.defaultParallelism, 1)
+    e = (
+        edges.select(*keys, "src", "dst")
+        .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .distinct()
+        .repartition(parts, *keys, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        state = _cut(
+            roots.groupBy(*keys, "node").agg(
+                F.lit(0).alias("depth"), F.min(F.struct("rank", "label")).alias("best")
+            )
+        )
+        frontier = state
+        while True:
+            cand = (
+                frontier.select(*keys, F.col("node").alias("src"), "depth", "best")
+                .join(e, [*keys, "src"])
+                .groupBy(*keys, F.col("dst").alias("node"))
+                .agg(F.min(F.col("depth") + 1).alias("c_depth"), F.min("best").alias("c_best"))
+            )
+            merged = state.join(cand, [*keys, "node"], "full_outer").select(
+                *keys,
+                "node",
+                F.least("depth", "c_depth").alias("depth"),
+                F.least("best", "c_best").alias("best"),
+                (
+                    F.col("depth").isNull()
+                    | (F.col("c_depth") < F.col("depth"))
+                    | (F.col("c_best") < F.col("best"))
+                ).alias("_changed"),
+            )
+            merged = _cut(merged)
+            frontier = merged.filter(F.coalesce(F.col("_changed"), F.lit(False))).drop("_changed")
+            state = merged.drop("_changed")
+            if frontier.isEmpty():
+                break
+        return state.select(*keys, "node", "depth", F.col("best.label").alias("label"))
+    finally:
+        e.unpersist()

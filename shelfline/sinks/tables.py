@@ -22,3 +22,14 @@ def write_partitioned(df: DataFrame, path: str, keys: tuple[str, ...] = ("source
 def read_partitioned(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
     """Read a partitioned table back with an explicit schema (partition columns as strings)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared output folder and continue from the written table.
+
+    Used between extraction and validation: the extracted raw records become a real table, so the
+    validation plan starts from files (no lineage to recompute after an executor loss, and no
+    large extraction expression inlined into every validation rule).
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
