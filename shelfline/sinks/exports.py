@@ -59,8 +59,8 @@ def stocks_cell(stocks: Column, compact: bool) -> Column:
     return F.when(F.size(stocks) == 0, placeholder).otherwise(text)
 
 
-def csv_rows(catalog: DataFrame, compact: bool) -> DataFrame:
-    """The CSV cells of each catalog row (strings only), with the run keys last for partitioning."""
+def csv_rows(catalog: DataFrame, compact: bool, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """The CSV cells of each catalog row (strings only), with the partition keys last."""
     cells = []
     for c in columns_for(compact):
         if c == "stocks":
@@ -69,7 +69,7 @@ def csv_rows(catalog: DataFrame, compact: bool) -> DataFrame:
             cells.append(F.array_join("unit", "; ").alias("unit"))
         else:
             cells.append(F.col(c))
-    return catalog.select(*cells, *RUN_KEYS)
+    return catalog.select(*cells, *RUN_KEYS, *extra_keys)
 
 
 def json_line(compact: bool) -> Column:
@@ -81,26 +81,30 @@ def json_line(compact: bool) -> Column:
     return F.to_json(F.struct(*fields), _JSON_OPTIONS)
 
 
-def write_csv(catalog: DataFrame, path: str, compact: bool = False) -> None:
-    """Write the catalog as semicolon CSV, one folder per source and run, a header in every file."""
+def write_csv(catalog: DataFrame, path: str, compact: bool = False, extra_keys: tuple[str, ...] = ()) -> None:
+    """Write the catalog as semicolon CSV, one folder per source and run, a header in every file.
+
+    ``extra_keys`` adds deeper partition levels (a stream adds its batch id, so that replaying a
+    batch replaces exactly the folders that batch wrote).
+    """
     (
-        csv_rows(catalog, compact)
+        csv_rows(catalog, compact, extra_keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_CSV_OPTIONS)
-        .partitionBy(*RUN_KEYS)
+        .partitionBy(*RUN_KEYS, *extra_keys)
         .csv(path)
     )
 
 
-def write_json(catalog: DataFrame, path: str, compact: bool = False) -> None:
+def write_json(catalog: DataFrame, path: str, compact: bool = False, extra_keys: tuple[str, ...] = ()) -> None:
     """Write the catalog as JSON Lines (UTF-8, LF), one folder per source and run."""
     (
-        catalog.select(json_line(compact).alias("value"), *RUN_KEYS)
+        catalog.select(json_line(compact).alias("value"), *RUN_KEYS, *extra_keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
-        .partitionBy(*RUN_KEYS)
+        .partitionBy(*RUN_KEYS, *extra_keys)
         .text(path)
     )
 
