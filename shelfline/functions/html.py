@@ -150,3 +150,17 @@ def next_element_siblings(nodes: Column, el: Column) -> Column:
 
 def attr_of(el: Column, name: str) -> Column:
     return attr(el, name)
+
+
+def nth_child(k: int, nodes: Column | None = None) -> Pred:
+    """The element is the ``k``-th element child of its parent (CSS ``:nth-child(k)``).
+
+    ``nodes`` defaults to the page's ``nodes`` column.
+    """
+
+    def p(n: Column) -> Column:
+        arr = F.col("nodes") if nodes is None else nodes
+        before = F.slice(arr, n["parent_pos"] + 2, F.greatest(n["pos"] - n["parent_pos"] - 1, F.lit(0)))
+        return F.size(F.filter(before, lambda e: is_element(e) & (e["parent_pos"] == n["parent_pos"]))) == k - 1
+
+    return p

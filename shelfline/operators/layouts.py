@@ -33,8 +33,12 @@ from shelfline.operators.validate import MAIN_STOCK, PIECE
 from shelfline.sources.html_nodes import with_nodes
 
 RUN = ["source", "run_id"]
+
+
+def _nodes() -> Column:
+    """The page node array column."""
+    return F.col("nodes")
 PAGE_COLUMNS = ["capture_id", "source", "run_id", "url", "final_url", "fetched_at", "body"]
-NODES = F.col("nodes")
 
 MOSCOW = "Москва"  # the warehouse of the price-list and colour-variant layouts
 OTHERS = "На других"  # default name of a non-local warehouse ("at others")
@@ -71,12 +75,12 @@ def entry(stock: Column, quantity: Column, price: Column) -> Column:
 
 
 def _first_text(pred: H.Pred) -> Column:
-    return H.text(NODES, H.first(H.elements(NODES, pred)))
+    return H.text(_nodes(), H.first(H.elements(_nodes(), pred)))
 
 
 def _texts_of(pred: H.Pred) -> Column:
     """``::text`` of all matching elements: their direct text nodes, flattened in order."""
-    return H.texts_of_all(NODES, H.elements(NODES, pred))
+    return H.texts_of_all(_nodes(), H.elements(_nodes(), pred))
 
 
 # --- offer_feed: product pages with inline scripts, variants from JSON offer lists -----------
@@ -89,7 +93,7 @@ def _nonempty(c: Column) -> Column:
 def script_ids(pages: DataFrame) -> DataFrame:
     """API id, offer id and product flag read from each page's inline scripts, plus its h1 text."""
     scripts = F.transform(
-        H.elements(NODES, H.tag_is("script")), lambda s: F.coalesce(H.text(NODES, s), F.lit(""))
+        H.elements(_nodes(), H.tag_is("script")), lambda s: F.coalesce(H.text(_nodes(), s), F.lit(""))
     )
     df = pages.select(
         *pages.columns,
@@ -232,15 +236,15 @@ def offer_feed_records(matched: DataFrame, variants: DataFrame) -> DataFrame:
 
 def price_table_rows(pages: DataFrame) -> DataFrame:
     """Rows of price tables whose cells hold exactly three text nodes: name, unit and price."""
-    tables = H.elements(NODES, H.class_is("price-table pprtbl"))
-    trs = H.elements(NODES, H.tag_is("tr"))
+    tables = H.elements(_nodes(), H.class_is("price-table pprtbl"))
+    trs = H.elements(_nodes(), H.tag_is("tr"))
     rows = F.filter(
         F.transform(
             trs,
             lambda tr, i: F.struct(
                 i.cast("int").alias("row_pos"),
                 F.exists(tables, lambda t: (tr["pos"] > t["pos"]) & (tr["pos"] <= t["end_pos"])).alias("in_table"),
-                H.texts_of_all(NODES, H.within(NODES, tr, H.tag_is("td"))).alias("cells"),
+                H.texts_of_all(_nodes(), H.within(_nodes(), tr, H.tag_is("td"))).alias("cells"),
             ),
         ),
         lambda r: r["in_table"] & (F.size(r["cells"]) == 3),
@@ -291,15 +295,11 @@ def price_and_currency(text: Column) -> tuple[Column, Column]:
 
 def script_stock_fields(pages: DataFrame) -> DataFrame:
     """Price text, the stock script, code, name and unit of each script-stock page."""
-    line_divs = H.elements(NODES, H.class_is("product_detail_info_block__line"))
-    script = H.first(H.within_any(NODES, line_divs, H.tag_is("script")))
-    articles = H.elements(NODES, H.both(H.tag_is("div"), H.has_class("product_detail_info_block__article")))
-
-    def second_child(n: Column) -> Column:
-        before = F.slice(NODES, n["parent_pos"] + 2, F.greatest(n["pos"] - n["parent_pos"] - 1, F.lit(0)))
-        return F.size(F.filter(before, lambda e: H.is_element(e) & (e["parent_pos"] == n["parent_pos"]))) == 1
+    line_divs = H.elements(_nodes(), H.class_is("product_detail_info_block__line"))
+    script = H.first(H.within_any(_nodes(), line_divs, H.tag_is("script")))
+    articles = H.elements(_nodes(), H.both(H.tag_is("div"), H.has_class("product_detail_info_block__article")))
 
-    code_span = H.first(H.within_any(NODES, articles, H.both(H.tag_is("span"), second_child)))
+    code_span = H.first(H.within_any(_nodes(), articles, H.both(H.tag_is("span"), H.nth_child(2))))
     unit_text = _first_text(H.both(H.tag_is("span"), H.has_class("product_card__block_buy_measure")))
     return pages.select(
         "capture_id",
@@ -308,9 +308,9 @@ def script_stock_fields(pages: DataFrame) -> DataFrame:
         F.coalesce(_first_text(H.both(H.tag_is("span"), H.has_class("product_card__block__new_price_product"))), F.lit("")).alias(
             "price_text"
         ),
-        H.text(NODES, script).alias("script"),
+        H.text(_nodes(), script).alias("script"),
         script.isNotNull().alias("has_script"),
-        clean_text(H.text(NODES, code_span)).alias("code"),
+        clean_text(H.text(_nodes(), code_span)).alias("code"),
         clean_text(_first_text(H.both(H.tag_is("h1"), H.has_class("product_detail_title")))).alias("name"),
         F.when(_nonempty(unit_text), clean_text(unit_text)).otherwise(F.lit(PIECE)).alias("unit"),
     )
@@ -361,38 +361,38 @@ def script_stock_records(fields: DataFrame) -> DataFrame:
 
 def spec_page_fields(pages: DataFrame) -> DataFrame:
     """Offer, dimensions and identity of each specification-card page."""
-    card = H.first(H.elements(NODES, H.both(H.tag_is("div"), H.has_class("cont_page"))))
-    rub = H.text(NODES, H.first(H.within(NODES, card, H.both(H.tag_is("span"), H.has_class("rub")))))
-    kop = H.text(NODES, H.first(H.within(NODES, card, H.both(H.tag_is("span"), H.has_class("kop")))))
+    card = H.first(H.elements(_nodes(), H.both(H.tag_is("div"), H.has_class("cont_page"))))
+    rub = H.text(_nodes(), H.first(H.within(_nodes(), card, H.both(H.tag_is("span"), H.has_class("rub")))))
+    kop = H.text(_nodes(), H.first(H.within(_nodes(), card, H.both(H.tag_is("span"), H.has_class("kop")))))
     phil = clean_text(_first_text(H.both(H.tag_is("div"), H.id_is("phil_name_in_select"))))
-    amounts = H.within(NODES, card, H.both(H.tag_is("div"), H.has_class("tovar_amount")))
-    amount = H.first(H.within_any(NODES, amounts, H.both(H.tag_is("span"), H.has_class("amount"))))
+    amounts = H.within(_nodes(), card, H.both(H.tag_is("div"), H.has_class("tovar_amount")))
+    amount = H.first(H.within_any(_nodes(), amounts, H.both(H.tag_is("span"), H.has_class("amount"))))
     tables = H.within_any(
-        NODES, H.elements(NODES, H.id_is("tab-1")), H.both(H.tag_is("table"), H.has_class("tables"))
+        _nodes(), H.elements(_nodes(), H.id_is("tab-1")), H.both(H.tag_is("table"), H.has_class("tables"))
     )
 
     def dimension(label: str) -> Column:
-        tds = H.elements(NODES, H.tag_is("td"))
+        tds = H.elements(_nodes(), H.tag_is("td"))
         labelled = H.first(
             F.filter(
                 tds,
                 lambda td: F.exists(
-                    H.children(NODES, td, H.tag_is("strong")),
-                    lambda s: F.exists(H.texts(NODES, s), lambda t: t == label),
+                    H.children(_nodes(), td, H.tag_is("strong")),
+                    lambda s: F.exists(H.texts(_nodes(), s), lambda t: t == label),
                 ),
             )
         )
         after = F.filter(
-            H.next_element_siblings(NODES, labelled),
-            lambda sib: (sib["tag"] == "td") & (F.size(H.texts(NODES, sib)) > 0),
+            H.next_element_siblings(_nodes(), labelled),
+            lambda sib: (sib["tag"] == "td") & (F.size(H.texts(_nodes(), sib)) > 0),
         )
-        value = clean_text(H.text(NODES, H.first(after)))
+        value = clean_text(H.text(_nodes(), H.first(after)))
         return F.when((F.size(tables) > 0) & labelled.isNotNull() & (value != ""), value)
 
-    product = H.first(H.elements(NODES, H.both(H.tag_is("div"), H.id_is("product"))))
-    name_h1 = H.first(H.within(NODES, card, H.both(H.tag_is("h1"), H.has_class("js_c1name"))))
-    unit_boxes = H.elements(NODES, H.both(H.tag_is("div"), H.has_class("buy_wrapper-minimum")))
-    unit = H.text(NODES, H.first(H.within_any(NODES, unit_boxes, H.both(H.tag_is("span"), H.has_class("nobr")))))
+    product = H.first(H.elements(_nodes(), H.both(H.tag_is("div"), H.id_is("product"))))
+    name_h1 = H.first(H.within(_nodes(), card, H.both(H.tag_is("h1"), H.has_class("js_c1name"))))
+    unit_boxes = H.elements(_nodes(), H.both(H.tag_is("div"), H.has_class("buy_wrapper-minimum")))
+    unit = H.text(_nodes(), H.first(H.within_any(_nodes(), unit_boxes, H.both(H.tag_is("span"), H.has_class("nobr")))))
     both_parts = _nonempty(rub) & _nonempty(kop)
     return pages.select(
         "capture_id",
@@ -406,7 +406,7 @@ def spec_page_fields(pages: DataFrame) -> DataFrame:
         extract_quantity(F.coalesce(H.attr(amount, "data-initial_amount"), F.lit("0"))).alias("quantity"),
         *[dimension(lbl).alias(k) for k, lbl in SPEC_LABELS.items()],
         H.attr(product, "data-articul").alias("code"),
-        clean_text(H.text(NODES, name_h1)).alias("name"),
+        clean_text(H.text(_nodes(), name_h1)).alias("name"),
         F.when(_nonempty(unit), clean_text(unit)).otherwise(F.lit(PIECE)).alias("unit"),
     )
 
@@ -434,9 +434,9 @@ def page_category(pages: DataFrame) -> DataFrame:
     The first that exists wins and is cleaned afterwards, so a blank breadcrumb still wins.
     """
     crumbs = H.within_any(
-        NODES, H.elements(NODES, H.both(H.tag_is("div"), H.has_class("breadcrumbs"))), H.tag_is("a")
+        _nodes(), H.elements(_nodes(), H.both(H.tag_is("div"), H.has_class("breadcrumbs"))), H.tag_is("a")
     )
-    crumb_texts = H.texts_of_all(NODES, crumbs)
+    crumb_texts = H.texts_of_all(_nodes(), crumbs)
     heading = _first_text(H.both(H.tag_is("h1"), H.has_class("page-title")))
     title = _first_text(H.tag_is("title"))
     segment = F.get(F.split(U.split_url(F.col("final_url"))["path"], "/"), 2)
@@ -460,8 +460,8 @@ def page_category(pages: DataFrame) -> DataFrame:
 def variant_page_fields(pages: DataFrame) -> DataFrame:
     """Name, colour, tiers, unit labels, quantity and width of each colour page."""
     h1 = H.first(_texts_of(H.tag_is("h1")))
-    price_els = H.elements(NODES, H.has_class("sz-full-price-prod"))
-    price_text = H.first(H.texts_of_all(NODES, price_els))
+    price_els = H.elements(_nodes(), H.has_class("sz-full-price-prod"))
+    price_text = H.first(H.texts_of_all(_nodes(), price_els))
     tiers = F.transform(
         F.filter(
             price_els,
@@ -471,13 +471,13 @@ def variant_page_fields(pages: DataFrame) -> DataFrame:
         ),
         lambda e: F.struct(H.attr(e, "priceid").alias("id"), number_text_to_double(H.attr(e, "price")).alias("value")),
     )
-    keys = H.elements(NODES, H.class_is("sz-text-large"))
-    key_texts = H.texts_of_all(NODES, keys)
+    keys = H.elements(_nodes(), H.class_is("sz-text-large"))
+    key_texts = H.texts_of_all(_nodes(), keys)
     value_texts = F.flatten(
         F.transform(
             keys,
             lambda k: F.coalesce(
-                H.texts(NODES, H.first(F.filter(H.next_element_siblings(NODES, k), lambda s: s["tag"] == "div"))),
+                H.texts(_nodes(), H.first(F.filter(H.next_element_siblings(_nodes(), k), lambda s: s["tag"] == "div"))),
                 F.array().cast("array<string>"),
             ),
         )
@@ -486,9 +486,9 @@ def variant_page_fields(pages: DataFrame) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.struct(F.element_at(key_texts, i).alias("k"), F.element_at(value_texts, i).alias("v")))
     pairs = F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<k:string,v:string>>"))
     width = strip_ws(H.first(F.transform(F.filter(pairs, lambda p: F.lower(p["k"]).contains("ширина")), lambda p: p["v"])))
-    blocks = H.elements(NODES, H.class_is("sz-color-block sz-color-block-active"))
+    blocks = H.elements(_nodes(), H.class_is("sz-color-block sz-color-block-active"))
     colour_links = F.filter(
-        NODES,
+        _nodes(),
         lambda x: (x["tag"] == "a")
         & H.has_attr("uk-tooltip")(x)
         & F.exists(blocks, lambda b: (x["pos"] >= b["pos"]) & (x["pos"] <= b["end_pos"])),
@@ -496,10 +496,10 @@ def variant_page_fields(pages: DataFrame) -> DataFrame:
     colour = H.attr(H.first(colour_links), "uk-tooltip")
     units = F.slice(_texts_of(H.class_is("uk-position-relative uk-position-z-index")), 1, 2)
     qty_input = H.first(
-        H.elements(NODES, H.both(H.tag_is("input"), H.attr_is("type", "number"), H.has_attr("max")))
+        H.elements(_nodes(), H.both(H.tag_is("input"), H.attr_is("type", "number"), H.has_attr("max")))
     )
     qty_text = H.attr(qty_input, "max")
-    variant_hrefs = F.transform(H.elements(NODES, H.has_class("desc-color-element")), lambda e: H.attr(e, "href"))
+    variant_hrefs = F.transform(H.elements(_nodes(), H.has_class("desc-color-element")), lambda e: H.attr(e, "href"))
     return pages.select(
         "capture_id",
         *RUN,
@@ -584,3 +584,122 @@ def variant_links(tiered: DataFrame) -> DataFrame:
     return rows.select(
         "capture_id", *RUN, F.col("pos").cast("int").alias("pos"), "href", url.alias("url"), U.url_key(url).alias("url_key")
     )
+
+
+# --- links found on pages of every layout ---------------------------------------------------
+
+
+def _links_in(scope: H.Pred, link: H.Pred = H.both(H.tag_is("a"), H.has_attr("href"))) -> Column:
+    return H.within_any(_nodes(), H.elements(_nodes(), scope), link)
+
+
+def _anchor(e: Column) -> Column:
+    """First descendant text of a link, untrimmed."""
+    return H.first(H.all_texts(_nodes(), e))
+
+
+def _link(e: Column, role: str, anchor: Column) -> Column:
+    return F.struct(F.lit(role).alias("role"), H.attr(e, "href").alias("href"), anchor.alias("anchor"))
+
+
+def _next_after_active(nodes: Column) -> Column:
+    """The first link in the list item that follows the active one."""
+    active = H.first(H.elements(nodes, H.both(H.tag_is("li"), H.class_is("uk-active"))))
+    following = H.first(F.filter(H.next_element_siblings(nodes, active), lambda s: s["tag"] == "li"))
+    return H.first(H.within(nodes, following, H.both(H.tag_is("a"), H.has_attr("href"))))
+
+
+def layout_links(layout: str) -> Column:
+    """Array of (role, href, anchor) structs of one page of ``layout``, in document order per role."""
+    a_href = H.both(H.tag_is("a"), H.has_attr("href"))
+    if layout == "price_table":
+        cats = H.elements(_nodes(), H.both(a_href, lambda n: H.attr(n, "href").startswith("/price/")))
+        prods = _links_in(H.class_is("price-table price-table-images"))
+        return F.concat(
+            F.transform(cats, lambda e: _link(e, "category", F.coalesce(H.text(_nodes(), H.first(H.within(_nodes(), e, H.tag_is("span")))), F.lit("")))),
+            F.transform(prods, lambda e: _link(e, "product", _anchor(e))),
+        )
+    if layout == "spec_page":
+        boxes = H.within_any(_nodes(), H.elements(_nodes(), H.id_is("catalog")), H.both(H.tag_is("div"), H.has_class("box")))
+        firsts = F.filter(
+            F.transform(boxes, lambda b: H.first(H.within(_nodes(), b, H.tag_is("a")))), lambda e: e.isNotNull()
+        )
+        subs = _links_in(
+            H.both(H.tag_is("li"), H.has_class("dropdown")),
+        )
+        subs = F.filter(
+            subs,
+            lambda e: F.exists(
+                H.elements(_nodes(), H.both(H.tag_is("div"), H.has_class("filter_b"), H.has_class("filter_b_catalog"))),
+                lambda d: (e["pos"] > d["pos"]) & (e["pos"] <= d["end_pos"]),
+            ),
+        )
+        contents = H.elements(_nodes(), H.both(H.tag_is("div"), H.has_class("content")))
+        prods = F.filter(
+            _links_in(H.both(H.tag_is("div"), H.has_class("box"))),
+            lambda e: F.exists(contents, lambda c: (e["pos"] > c["pos"]) & (e["pos"] <= c["end_pos"])),
+        )
+        nxt = H.within_any(_nodes(), H.elements(_nodes(), H.both(H.tag_is("div"), H.has_class("paginator"))), H.both(a_href, H.has_class("next")))
+        return F.concat(
+            F.transform(firsts, lambda e: _link(e, "category", strip_ws(F.coalesce(H.text(_nodes(), e), F.lit(""))))),
+            F.transform(subs, lambda e: _link(e, "subcategory", _anchor(e))),
+            F.transform(prods, lambda e: _link(e, "product", _anchor(e))),
+            F.transform(F.slice(nxt, 1, 1), lambda e: _link(e, "next", _anchor(e))),
+        )
+    if layout == "variant_page":
+        buttons = H.elements(_nodes(), H.has_class("uk-button"))
+        cats = F.filter(
+            _nodes(),
+            lambda n: a_href(n) & F.exists(buttons, lambda b: (n["pos"] >= b["pos"]) & (n["pos"] <= b["end_pos"])),
+        )
+        prods = _links_in(H.class_is("sz-cards-bottom sz-cards-bottom-new"))
+        nxt = _next_after_active(_nodes())
+        colours = H.elements(_nodes(), H.both(H.has_class("desc-color-element"), H.has_attr("href")))
+        return F.concat(
+            F.transform(cats, lambda e: _link(e, "category", clean_text(_anchor(e)))),
+            F.transform(prods, lambda e: _link(e, "product", _anchor(e))),
+            F.transform(F.filter(F.array(nxt), lambda e: e.isNotNull()), lambda e: _link(e, "next", _anchor(e))),
+            F.transform(colours, lambda e: _link(e, "variant", _anchor(e))),
+        )
+    if layout == "script_stock":
+        cats = H.elements(_nodes(), H.both(a_href, H.has_class("block_main_left_menu__link")))
+        prods = H.elements(_nodes(), H.both(H.has_class("product-card-inner__stickers"), H.has_attr("href")))
+        return F.concat(
+            F.transform(cats, lambda e: _link(e, "category", strip_ws(F.coalesce(H.attr(e, "title"), F.lit(""))))),
+            F.transform(prods, lambda e: _link(e, "product", _anchor(e))),
+        )
+    if layout == "offer_feed":
+        cats = H.elements(_nodes(), H.both(a_href, H.has_class("card-header")))
+        prods = _links_in(H.class_is("catalog-section card"))
+        return F.concat(
+            F.transform(cats, lambda e: _link(e, "category", _anchor(e))),
+            F.transform(prods, lambda e: _link(e, "product", _anchor(e))),
+        )
+    raise ValueError(f"no link rules for layout {layout!r}")
+
+
+HTML_LAYOUTS = ["price_table", "spec_page", "variant_page", "script_stock", "offer_feed"]
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """Links of every HTML page by its layout's rules, resolved against the page's final URL.
+
+    ``pages`` carries ``layout`` and ``nodes``; all layouts are handled in the same pass.
+    """
+    empty = F.array().cast("array<struct<role:string,href:string,anchor:string>>")
+    links = empty
+    for layout in HTML_LAYOUTS:
+        links = F.when(F.col("layout") == layout, layout_links(layout)).otherwise(links)
+    rows = pages.select("capture_id", *RUN, "final_url", F.posexplode(links).alias("pos", "_l"))
+    base = F.coalesce(F.col("final_url"), F.lit(""))
+    url = U.resolve_url(base, F.col("_l.href"))
+    return rows.select(
+        "capture_id",
+        *RUN,
+        F.col("pos").cast("int").alias("pos"),
+        F.col("_l.role").alias("role"),
+        F.col("_l.href").alias("href"),
+        url.alias("url"),
+        U.url_key(url).alias("url_key"),
+        F.col("_l.anchor").alias("anchor"),
+    )
