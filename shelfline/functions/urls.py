@@ -14,26 +14,43 @@ from shelfline.functions.text import strip_ws
 
 # scheme, //authority, path, ?query, #fragment; the flags tell "empty" apart from "absent".
 _URI_RE = r"(?s)^(([A-Za-z][A-Za-z0-9+.\-]*):)?(//([^/?#]*))?([^?#]*)(\?([^#]*))?(#(.*))?$"
+# Separator between the groups of one match; it cannot occur in a URL.
+_SEP = "\u0001"
+_ALL_GROUPS = _SEP.join(f"${i}" for i in range(1, 10))
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, _URI_RE, i)
+def url_parts(c: Column) -> Column:
+    """All nine groups of the RFC 3986 split as one array, from a single regex match.
 
+    Index 0..8: scheme with colon, scheme, //authority, authority, path, ?query, query,
+    #fragment, fragment.  Select it as its own column and pass that column to
+    :func:`parts_dict`, so the match runs once per URL however often the parts are used.
+    """
+    return F.split(F.regexp_replace(c, _URI_RE, _ALL_GROUPS), _SEP, -1)
+
+
+def parts_dict(parts: Column) -> dict[str, Column]:
+    def g(i: int) -> Column:
+        return F.get(parts, i)
 
-def split_url(c: Column) -> dict[str, Column]:
     return {
-        "has_scheme": _group(c, 1) != "",
-        "scheme": _group(c, 2),
-        "has_authority": _group(c, 3) != "",
-        "authority": _group(c, 4),
-        "path": _group(c, 5),
-        "has_query": _group(c, 6) != "",
-        "query": _group(c, 7),
-        "has_fragment": _group(c, 8) != "",
-        "fragment": _group(c, 9),
+        "has_scheme": g(0) != "",
+        "scheme": g(1),
+        "has_authority": g(2) != "",
+        "authority": g(3),
+        "path": g(4),
+        "has_query": g(5) != "",
+        "query": g(6),
+        "has_fragment": g(7) != "",
+        "fragment": g(8),
     }
 
 
+def split_url(c: Column) -> dict[str, Column]:
+    """The parts of a URL (computes the match inline; prefer :func:`url_parts` on hot paths)."""
+    return parts_dict(url_parts(c))
+
+
 def remove_dot_segments(path: Column) -> Column:
     """RFC 3986 section 5.2.4: drop '.' segments and let '..' remove the segment before it."""
     segs = F.split(path, "/", -1)
@@ -69,9 +86,14 @@ def resolve_url(base: Column, href: Column) -> Column:
     Empty gives ``base``; null gives null; a reference with its own scheme (absolute, mailto:,
     javascript:) is kept as written.
     """
+    return resolve_parts(base, href, url_parts(base), url_parts(strip_ws(href)))
+
+
+def resolve_parts(base: Column, href: Column, base_parts: Column, href_parts: Column) -> Column:
+    """:func:`resolve_url` from precomputed :func:`url_parts` of the base and the stripped href."""
     h = strip_ws(href)
-    b = split_url(base)
-    r = split_url(h)
+    b = parts_dict(base_parts)
+    r = parts_dict(href_parts)
     merged = F.when(
         b["has_authority"] & (b["path"] == ""), F.concat(F.lit("/"), r["path"])
     ).otherwise(F.concat(F.regexp_extract(b["path"], r"^(.*/)?", 0), r["path"]))
@@ -102,9 +124,9 @@ def resolve_url(base: Column, href: Column) -> Column:
     )
 
 
-def is_web(url: Column) -> Column:
-    scheme = F.lower(_group(url, 2))
-    return F.coalesce(url.isNotNull() & scheme.isin("http", "https"), F.lit(False))
+def is_web(url: Column, parts: Column | None = None) -> Column:
+    p = parts_dict(url_parts(url) if parts is None else parts)
+    return F.coalesce(url.isNotNull() & F.lower(p["scheme"]).isin("http", "https"), F.lit(False))
 
 
 def sorted_query(query: Column) -> Column:
@@ -121,9 +143,10 @@ def sorted_query(query: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(keyed), lambda s: s["raw"]), "&")
 
 
-def url_key(url: Column) -> Column:
+def url_key(url: Column, parts: Column | None = None) -> Column:
     """Canonical request key: no fragment, query parameters sorted; null unless http(s)."""
-    p = split_url(url)
+    parts = url_parts(url) if parts is None else parts
+    p = parts_dict(parts)
     key = _join_url(
         p["scheme"],
         p["has_authority"],
@@ -134,12 +157,12 @@ def url_key(url: Column) -> Column:
         F.lit(False),
         F.lit(""),
     )
-    return F.when(is_web(url), key)
+    return F.when(is_web(url, parts), key)
 
 
-def host(url: Column) -> Column:
+def host(url: Column, parts: Column | None = None) -> Column:
     """Lower-cased host without user info or port; null when the URL has none."""
-    p = split_url(url)
+    p = parts_dict(url_parts(url) if parts is None else parts)
     h = F.lower(F.regexp_extract(p["authority"], r"^(?:.*@)?(\[[^\]]*\]|[^:]*)", 1))
     return F.when(url.isNotNull() & p["has_authority"] & (h != ""), h)
 

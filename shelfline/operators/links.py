@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import urls as U
-from shelfline.functions.text import capitalize_first
+from shelfline.functions.text import capitalize_first, strip_ws
 from shelfline.operators.joins import broadcast_if_small
 
 # Category names the offer-feed layout never follows: "new arrivals" and "sale" (exact match).
@@ -21,21 +21,38 @@ def sources_of_layout(sources: DataFrame, layout: str) -> DataFrame:
 
 
 def resolve_links(links: DataFrame) -> DataFrame:
-    """Each link's href resolved against its page into an absolute ``url`` and a ``url_key``."""
-    url = U.resolve_url(F.col("from_url"), F.col("href"))
-    return links.withColumn("url", url).withColumn("url_key", U.url_key(F.col("url")))
+    """Each link's href resolved against its page into an absolute ``url`` and a ``url_key``.
+
+    Adds ``_url_parts`` (the split of ``url``) for later host checks.  Every URL is matched
+    against the split pattern once per step: the parts are their own columns, so the many
+    rules that read them do not repeat the match.
+    """
+    cols = links.columns
+    split = links.select(
+        *cols,
+        U.url_parts(F.col("from_url")).alias("_base_parts"),
+        U.url_parts(strip_ws(F.col("href"))).alias("_href_parts"),
+    )
+    resolved = split.select(
+        *cols,
+        U.resolve_parts(F.col("from_url"), F.col("href"), F.col("_base_parts"), F.col("_href_parts")).alias("url"),
+    )
+    keyed = resolved.select(*cols, "url", U.url_parts(F.col("url")).alias("_url_parts"))
+    return keyed.select(
+        *cols, "url", U.url_key(F.col("url"), F.col("_url_parts")).alias("url_key"), "_url_parts"
+    )
 
 
 def filter_hosts(resolved: DataFrame, sources: DataFrame) -> DataFrame:
     """Adds ``host`` and ``allowed``: http(s) links inside the source's domain or its subdomains."""
     domains = broadcast_if_small(sources.select("source", "allowed_domain"))
-    h = U.host(F.col("url"))
+    parts = F.col("_url_parts")
     return (
         resolved.join(domains, "source", "left")
-        .withColumn("host", h)
+        .withColumn("host", U.host(F.col("url"), parts))
         .withColumn(
             "allowed",
-            U.is_web(F.col("url")) & U.in_domain(F.col("host"), F.col("allowed_domain")),
+            U.is_web(F.col("url"), parts) & U.in_domain(F.col("host"), F.col("allowed_domain")),
         )
         .drop("allowed_domain")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions import urls as U
+from shelfline.functions.text import strip_ws
 from shelfline.operators import graph, links as L, paging
 from shelfline.operators.captures import usable
 from shelfline.operators.joins import broadcast_if_small
@@ -21,7 +22,9 @@ def _links(spark: SparkSession, root: str) -> DataFrame:
 def followed_links(spark: SparkSession, root: str) -> DataFrame:
     """Allowed links with their keys and the key of the page they were found on."""
     allowed = L.allowed_links(_links(spark, root), read_sources(spark, root))
-    return allowed.withColumn("from_key", U.url_key(U.resolve_url(F.col("from_url"), F.col("from_url"))))
+    from_url = strip_ws(F.col("from_url"))
+    split = allowed.withColumn("_from_parts", U.url_parts(from_url))
+    return split.withColumn("from_key", U.url_key(from_url, F.col("_from_parts"))).drop("_from_parts")
 
 
 def resolve_links(spark: SparkSession, root: str) -> DataFrame:
