@@ -119,3 +119,15 @@ def test_pagination_cutoff(spark):
     assert [r["link"] for r in got.collect()] == ["a"]
     got = paging.pagination_cutoff(_pages(spark, [(False, ["a"]), (True, ["b"])]))
     assert [r["link"] for r in got.collect()] == ["a"]
+
+
+def test_pagination_cutoff_missing_pages(spark):
+    schema = "source string, run_id string, listing string, page_no int, failed boolean, links array<string>"
+    gap = spark.createDataFrame(
+        [("s", "r", "L", 1, False, ["a"]), ("s", "r", "L", 2, False, ["b"]), ("s", "r", "L", 4, False, ["c"]),
+         ("s", "r", "L", 2, False, ["b"])],
+        schema,
+    )
+    assert sorted(r["link"] for r in paging.pagination_cutoff(gap).collect()) == ["a", "b"]
+    no_first = spark.createDataFrame([("s", "r", "M", 2, False, ["a"]), ("s", "r", "M", 3, False, ["b"])], schema)
+    assert paging.pagination_cutoff(no_first).count() == 0
