@@ -96,10 +96,24 @@ def within(nodes: Column, el: Column, pred: Pred) -> Column:
     return elements(subtree(nodes, el), pred)
 
 
+def span_of(nodes: Column, els: Column) -> Column:
+    """The nodes from the first of ``els`` to the end of the subtree that ends last.
+
+    ``els`` is in document order, so every descendant of any of them lies in this slice;
+    searches scoped to ``els`` scan it instead of the whole page.  Empty when ``els`` is.
+    """
+    lo = first(els)["pos"]
+    hi = F.array_max(F.transform(els, lambda e: e["end_pos"]))
+    return F.coalesce(
+        F.slice(nodes, lo + 1, F.greatest(hi - lo + 1, F.lit(1))),
+        F.array().cast(nodes_type_hint()),
+    )
+
+
 def within_any(nodes: Column, scopes: Column, pred: Pred) -> Column:
     """Elements matching ``pred`` inside any of ``scopes`` (document order, no repeats)."""
     return F.filter(
-        nodes,
+        span_of(nodes, scopes),
         lambda n: is_element(n)
         & F.coalesce(pred(n), F.lit(False))
         & F.exists(scopes, lambda s: (n["pos"] > s["pos"]) & (n["pos"] <= s["end_pos"])),
@@ -135,7 +149,7 @@ def texts_of_all(nodes: Column, els: Column) -> Column:
     """Direct text nodes of every element in ``els``, flattened in document order."""
     return F.transform(
         F.filter(
-            nodes,
+            span_of(nodes, els),
             lambda n: is_text(n) & F.exists(els, lambda e: n["parent_pos"] == e["pos"]),
         ),
         lambda n: n["text"],

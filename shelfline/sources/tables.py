@@ -30,13 +30,32 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Tables whose rows grow with the crawl; the two lookup tables are always read as they are.
+GROWING = {"captures", "raw_items", "links", "listing_pages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan has fewer splits than cores.
+
+    A small table stored as one Parquet row group is read by one task, which then also does
+    all of the parsing downstream.  A large table already has many more splits than cores, so
+    it is returned unchanged and no shuffle is added.  Round-robin repartitioning sorts
+    before distributing, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table stored as ``<root>/<name>.parquet`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if name in GROWING else df
 
 
 def read_sources(spark: SparkSession, root: str) -> DataFrame:
