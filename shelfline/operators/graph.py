@@ -9,6 +9,8 @@ nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ from shelfline.session import checkpoint_root
 
 RUN = ["source", "run_id"]
 
+# Levels of a walk are kept as separate checkpoints and merged into one after this many rounds,
+# so each round writes only its new nodes and the plan of the visited set stays short.
+COMPACT_EVERY = 8
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
@@ -40,11 +46,12 @@ def breadth_first(starts: DataFrame, edges: DataFrame, keys: list[str] = RUN) ->
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        visited = _cut(starts.select(*keys, "node").distinct().withColumn("depth", F.lit(0)))
-        frontier = visited
+        levels = [_cut(starts.select(*keys, "node").distinct().withColumn("depth", F.lit(0)))]
+        frontier = levels[0]
         depth = 0
         while True:
             depth += 1
+            visited = reduce(DataFrame.unionByName, levels)
             step = (
                 frontier.select(*keys, F.col("node").alias("src"))
                 .join(e, [*keys, "src"])
@@ -56,9 +63,11 @@ def breadth_first(starts: DataFrame, edges: DataFrame, keys: list[str] = RUN) ->
             step = _cut(step)
             if step.isEmpty():
                 break
-            visited = _cut(visited.unionByName(step))
+            levels.append(step)
+            if len(levels) > COMPACT_EVERY:
+                levels = [_cut(reduce(DataFrame.unionByName, levels))]
             frontier = step
-        return visited
+        return reduce(DataFrame.unionByName, levels)
     finally:
         e.unpersist()
 

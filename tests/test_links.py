@@ -131,3 +131,44 @@ def test_pagination_cutoff_missing_pages(spark):
     assert sorted(r["link"] for r in paging.pagination_cutoff(gap).collect()) == ["a", "b"]
     no_first = spark.createDataFrame([("s", "r", "M", 2, False, ["a"]), ("s", "r", "M", 3, False, ["b"])], schema)
     assert paging.pagination_cutoff(no_first).count() == 0
+
+
+def test_reachable_pages_match_python_walk(spark, data_root):
+    """Depths of the distributed walk equal a plain breadth-first search over the same edges."""
+    from collections import defaultdict, deque
+
+    from shelfline.plans import links as links_plan
+    from shelfline.sources.tables import read_sources
+
+    root = f"{data_root}/sf0.01"
+    got = {
+        (r["source"], r["run_id"], r["url_key"]): r["depth"]
+        for r in links_plan.reachable_pages(spark, root).collect()
+    }
+    edges = defaultdict(set)
+    runs = set()
+    for r in links_plan.followed_links(spark, root).select("source", "run_id", "from_key", "url_key").collect():
+        runs.add((r["source"], r["run_id"]))
+        if r["from_key"] is not None and r["url_key"] is not None:
+            edges[(r["source"], r["run_id"], r["from_key"])].add(r["url_key"])
+    runs |= {(r["source"], r["run_id"]) for r in spark.read.parquet(f"{root}/links.parquet").select("source", "run_id").distinct().collect()}
+    starts = {
+        r["source"]: r["key"]
+        for r in read_sources(spark, root)
+        .select("source", U.url_key(U.resolve_url(F.col("start_url"), F.col("start_url"))).alias("key"))
+        .collect()
+    }
+    want = {}
+    for source, run in runs:
+        start = starts[source]
+        depth = {start: 0}
+        queue = deque([start])
+        while queue:
+            node = queue.popleft()
+            for nxt in edges.get((source, run, node), ()):
+                if nxt not in depth:
+                    depth[nxt] = depth[node] + 1
+                    queue.append(nxt)
+        want.update({(source, run, k): d for k, d in depth.items()})
+    assert got == want
+    assert max(got.values()) > 1
