@@ -118,11 +118,19 @@ def inherit_labels(nodes: DataFrame, keys: list[str] = RUN) -> DataFrame:
     return state.select(*keys, "node", F.coalesce(F.col("label"), F.lit("")).alias("label"))
 
 
-def page_categories(allowed: DataFrame) -> DataFrame:
+def page_categories(
+    allowed: DataFrame, relabel: DataFrame | None = None, paged: DataFrame | None = None
+) -> DataFrame:
     """Role and category of every linked URL key of a run, from the first link that names it.
 
     The first link (smallest id) to a key decides.  A category or subcategory link carries its
     own cleaned anchor; any other link inherits the category of the page it was found on.
+
+    ``relabel`` (``link_id``, ``label``) replaces the own label of the links it names, e.g. category
+    names mapped through a site's mapping table.  ``paged`` (keys, ``node``, ``parent``, ``rank``)
+    adds product pages found on browser-paged listings: a page no link names inherits the
+    category of the listing (``parent``) of its first appearance (smallest ``rank``), with role
+    ``product`` and no link id.
     """
     first = allowed.groupBy(*RUN, "url_key").agg(
         F.min(F.struct("link_id", "role", "anchor", "from_key")).alias("_l")
@@ -136,6 +144,32 @@ def page_categories(allowed: DataFrame) -> DataFrame:
         F.when(~own, F.col("_l.from_key")).alias("parent"),
         F.when(own, clean_text(F.col("_l.anchor"))).alias("label"),
     )
+    if relabel is not None:
+        nodes = nodes.join(
+            relabel.select("link_id", F.col("label").alias("_relabel")), "link_id", "left"
+        ).select(
+            *RUN,
+            "node",
+            "link_id",
+            "role",
+            "parent",
+            F.when(F.col("label").isNotNull(), F.coalesce(F.col("_relabel"), F.col("label"))).alias("label"),
+        )
+    if paged is not None:
+        extra = (
+            paged.groupBy(*RUN, "node")
+            .agg(F.min(F.struct("rank", "parent")).alias("_p"))
+            .join(nodes.select(*RUN, "node"), [*RUN, "node"], "left_anti")
+            .select(
+                *RUN,
+                "node",
+                F.lit(None).cast("bigint").alias("link_id"),
+                F.lit("product").alias("role"),
+                F.col("_p.parent").alias("parent"),
+                F.lit(None).cast("string").alias("label"),
+            )
+        )
+        nodes = nodes.unionByName(extra)
     nodes = _cut(nodes)
     labels = inherit_labels(nodes)
     return nodes.select(*RUN, "node", "link_id", "role").join(labels, [*RUN, "node"])

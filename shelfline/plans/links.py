@@ -69,9 +69,7 @@ def reachable_pages(spark: SparkSession, root: str) -> DataFrame:
     return walked.select(*RUN, F.col("node").alias("url_key"), F.col("depth").cast("int").alias("depth"))
 
 
-def attach_context(spark: SparkSession, root: str) -> DataFrame:
-    """Each successful page with the role and category of the first link that led to it."""
-    cats = graph.page_categories(followed_links(spark, root))
+def _page_context(spark: SparkSession, root: str, cats: DataFrame) -> DataFrame:
     pages = usable(read_table(spark, root, "captures")).select(
         "capture_id", *RUN, U.url_key(U.resolve_url(F.col("url"), F.col("url"))).alias("node")
     )
@@ -80,6 +78,41 @@ def attach_context(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def attach_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each successful page with the role and category of the first link that led to it."""
+    return _page_context(spark, root, graph.page_categories(followed_links(spark, root)))
+
+
+def paged_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product pages kept by the paging cut-off, keyed, with their listing's key and a rank.
+
+    The rank orders appearances by listing, page and position, so a product on several
+    listings takes the category of its first one.
+    """
+    kept = paging.pagination_cutoff(read_table(spark, root, "listing_pages"))
+    listing = strip_ws(F.col("listing"))
+    return kept.select(
+        *RUN,
+        U.url_key(U.resolve_url(listing, F.col("link"))).alias("node"),
+        U.url_key(U.resolve_url(listing, listing)).alias("parent"),
+        F.struct("listing", "page_no", "pos").alias("rank"),
+    ).filter(F.col("node").isNotNull())
+
+
+def catalog_context(spark: SparkSession, root: str) -> DataFrame:
+    """Page context for building catalogs.
+
+    As :func:`attach_context`, except that price-list category names go through the mapping
+    table and its casing rule, and product pages found only on browser-paged listings inherit
+    the category of the listing they were first seen on.
+    """
+    mapped = map_categories(spark, root).select("link_id", F.col("category").alias("label"))
+    cats = graph.page_categories(
+        followed_links(spark, root), relabel=mapped, paged=paged_products(spark, root)
+    )
+    return _page_context(spark, root, cats)
+
+
 def map_categories(spark: SparkSession, root: str) -> DataFrame:
     """Price-list category links renamed through the mapping table, case normalized."""
     return L.map_categories(

@@ -236,7 +236,9 @@ def layout_records(spark: SparkSession, root: str, layout: str, context: DataFra
 
 
 def _staged_context(spark: SparkSession, root: str, out: str) -> DataFrame:
-    return stage(_context(spark, root), f"{out}/context")
+    """Catalog page context (mapped category names, paged listings), staged once for all layouts."""
+    context = links_plan.catalog_context(spark, root).select("capture_id", "category")
+    return stage(context, f"{out}/context")
 
 
 def build_layouts(spark: SparkSession, root: str, layouts: list[str], name: str) -> DataFrame:

@@ -172,3 +172,33 @@ def test_reachable_pages_match_python_walk(spark, data_root):
         want.update({(source, run, k): d for k, d in depth.items()})
     assert got == want
     assert max(got.values()) > 1
+
+
+def test_page_categories_relabel_and_paged_products(spark):
+    allowed = spark.createDataFrame(
+        [
+            ("s", "r", 1, "category", " стенды ", "root", "cat"),
+            ("s", "r", 2, "product", "x", "cat", "p1"),
+            ("s", "r", 3, "category", "Other", "root", "cat2"),
+        ],
+        "source string, run_id string, link_id bigint, role string, anchor string, from_key string, url_key string",
+    )
+    relabel = spark.createDataFrame([(1, "Инструменты, крепёж")], "link_id bigint, label string")
+    paged = spark.createDataFrame(
+        [
+            ("s", "r", "p2", "cat2", ("L2", 1, 0)),
+            ("s", "r", "p2", "cat", ("L1", 1, 0)),
+            ("s", "r", "p1", "cat2", ("L0", 1, 0)),
+        ],
+        "source string, run_id string, node string, parent string, rank struct<listing:string,page_no:int,pos:int>",
+    )
+    got = {
+        r["node"]: (r["role"], r["label"])
+        for r in graph.page_categories(allowed, relabel=relabel, paged=paged).collect()
+    }
+    assert got == {
+        "cat": ("category", "Инструменты, крепёж"),
+        "cat2": ("category", "Other"),
+        "p1": ("product", "Инструменты, крепёж"),
+        "p2": ("product", "Инструменты, крепёж"),
+    }
