@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,31 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per ``capture_id``, hash-partitioned by it into the session's shuffle partitions.
+
+    Parsing costs CPU per page rather than per byte, so the partition count is fixed here
+    instead of being left to adaptive coalescing, which would merge a few megabytes of HTML
+    into a handful of tasks.  The deduplication reuses this partitioning: one shuffle in all.
+    """
+    spark = pages.sparkSession
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        parts = spark.sparkContext.defaultParallelism
+    return pages.repartition(parts, "capture_id").dropDuplicates(["capture_id"])
+
+
 def is_ok(status: Column) -> Column:
     return F.coalesce(status.between(200, 299), F.lit(False))
 
 
-def usable(captures: DataFrame, source: str | None = None, content_prefix: str | None = None) -> DataFrame:
+def usable(
+    captures: DataFrame,
+    source: str | None = None,
+    content_prefix: str | None = None,
+    distinct: Callable[[DataFrame], DataFrame] = distinct_captures,
+) -> DataFrame:
     """Distinct 2xx captures, optionally of one source and one content type prefix."""
     df = captures
     if source is not None:
@@ -28,7 +50,7 @@ def usable(captures: DataFrame, source: str | None = None, content_prefix: str |
     df = df.filter(F.col("status").between(200, 299))
     if content_prefix is not None:
         df = df.filter(F.lower(F.col("content_type")).startswith(content_prefix))
-    return distinct_captures(df)
+    return distinct(df)
 
 
 def read_captures(captures: DataFrame, sources: DataFrame) -> DataFrame:

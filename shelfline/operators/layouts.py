@@ -26,7 +26,7 @@ from shelfline.functions.text import (
     number_text_to_double,
     strip_ws,
 )
-from shelfline.operators.captures import usable
+from shelfline.operators.captures import distinct_pages, usable
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.links import sources_of_layout
 from shelfline.operators.validate import MAIN_STOCK, PIECE
@@ -57,7 +57,7 @@ def _nodes() -> Column:
 def html_pages(captures: DataFrame, sources: DataFrame, layout: str) -> DataFrame:
     """Distinct 2xx HTML captures of one layout with their node arrays (body dropped)."""
     pages = captures.join(sources_of_layout(sources, layout), "source", "left_semi")
-    pages = usable(pages, content_prefix="text/html").select(*PAGE_COLUMNS)
+    pages = usable(pages, content_prefix="text/html", distinct=distinct_pages).select(*PAGE_COLUMNS)
     return with_nodes(pages)
 
 

@@ -9,7 +9,7 @@ from shelfline.functions import html as H
 from shelfline.functions.text import clean_text
 from shelfline.operators import custom as C
 from shelfline.operators import layouts as Y
-from shelfline.operators.captures import usable
+from shelfline.operators.captures import distinct_pages, usable
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.validate import RAW_LINEAGE, accepted
 from shelfline.plans import items as items_plan
@@ -40,7 +40,7 @@ CARD_RULES = C.LayoutRules(
 
 def _html_pages(spark: SparkSession, root: str) -> DataFrame:
     layouts = broadcast_if_small(read_sources(spark, root).select("source", "layout"))
-    pages = usable(read_table(spark, root, "captures"), content_prefix="text/html")
+    pages = usable(read_table(spark, root, "captures"), content_prefix="text/html", distinct=distinct_pages)
     pages = pages.join(layouts, "source").select("capture_id", "source", "run_id", "layout", "final_url", "body")
     return with_nodes(pages)
 
