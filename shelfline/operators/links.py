@@ -52,17 +52,26 @@ def filter_hosts(resolved: DataFrame, sources: DataFrame) -> DataFrame:
         .withColumn("host", U.host(F.col("url"), parts))
         .withColumn(
             "allowed",
-            U.is_web(F.col("url"), parts) & U.in_domain(F.col("host"), F.col("allowed_domain")),
+            # One expression over the joined domain: a plain conjunction would let the optimizer
+            # push a copy of the whole URL resolution below the join for the ``is_web`` half.
+            F.coalesce(
+                F.when(
+                    U.in_domain(F.col("host"), F.col("allowed_domain")), U.is_web(F.col("url"), parts)
+                ),
+                F.lit(False),
+            ),
         )
         .drop("allowed_domain")
     )
 
 
 def allowed_links(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Links that would be followed: resolved, with a key, and inside the allowed domain."""
-    return filter_hosts(resolve_links(links), sources).filter(
-        F.col("allowed") & F.col("url_key").isNotNull()
-    )
+    """Links that would be followed: resolved, with a key, and inside the allowed domain.
+
+    ``allowed`` implies an http(s) URL and so a non-null ``url_key``; filtering on ``allowed``
+    alone keeps the optimizer from pushing a copy of the whole resolution below the join.
+    """
+    return filter_hosts(resolve_links(links), sources).filter(F.col("allowed"))
 
 
 def dedup_urls(allowed: DataFrame) -> DataFrame:
