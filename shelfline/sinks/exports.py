@@ -84,11 +84,15 @@ def json_line(compact: bool) -> Column:
 def write_csv(catalog: DataFrame, path: str, compact: bool = False, extra_keys: tuple[str, ...] = ()) -> None:
     """Write the catalog as semicolon CSV, one folder per source and run, a header in every file.
 
+    Rows are rebalanced by the folder keys first, so files are sized by bytes rather than one
+    per task and folder (see :func:`shelfline.sinks.tables.write_partitioned`).
+
     ``extra_keys`` adds deeper partition levels (a stream adds its batch id, so that replaying a
     batch replaces exactly the folders that batch wrote).
     """
     (
         csv_rows(catalog, compact, extra_keys)
+        .hint("rebalance", *RUN_KEYS, *extra_keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_CSV_OPTIONS)
@@ -101,6 +105,7 @@ def write_json(catalog: DataFrame, path: str, compact: bool = False, extra_keys:
     """Write the catalog as JSON Lines (UTF-8, LF), one folder per source and run."""
     (
         catalog.select(json_line(compact).alias("value"), *RUN_KEYS, *extra_keys)
+        .hint("rebalance", *RUN_KEYS, *extra_keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")

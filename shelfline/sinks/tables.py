@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 def write_partitioned(df: DataFrame, path: str, keys: tuple[str, ...] = ("source", "run_id")) -> None:
     """Write ``df`` as Parquet partitioned by ``keys``, replacing only the partitions it holds.
 
-    No repartition by key: one source may hold a third of all rows, and each task simply writes
-    its own files into the partitions it has rows for.
+    The rows are rebalanced by ``keys`` first.  Without it every task writes one small file into
+    every run it holds rows of (tasks x runs files); with it adaptive execution sizes the write
+    tasks by bytes, splitting a run that holds a third of all rows over many tasks and merging
+    small runs, so files stay near the advisory partition size.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(path)
