@@ -31,9 +31,15 @@ def has_attr(name: str) -> Pred:
 
 
 def has_class(token: str) -> Pred:
-    """Class attribute contains ``token`` as one of its white-space separated tokens."""
+    """Class attribute contains ``token`` as one of its white-space separated tokens.
+
+    The attribute's white-space characters become spaces and it is padded with one on each
+    side, so a token match is a plain substring test: no regex and no array per node.
+    """
+    padded = f" {token} "
     return lambda n: F.coalesce(
-        F.array_contains(F.split(F.trim(attr(n, "class")), r"[ \t\n\r\f]+"), F.lit(token)), F.lit(False)
+        F.concat(F.lit(" "), F.translate(attr(n, "class"), "\t\n\r\f", "    "), F.lit(" ")).contains(padded),
+        F.lit(False),
     )
 
 
