@@ -103,13 +103,20 @@ def catalog_context(spark: SparkSession, root: str) -> DataFrame:
     """Page context for building catalogs.
 
     As :func:`attach_context`, except that price-list category names go through the mapping
-    table and its casing rule, and product pages found only on browser-paged listings inherit
-    the category of the listing they were first seen on.
+    table and its casing rule, offer-feed category links that are never followed (new
+    arrivals, sale) pass on no category, and product pages found only on browser-paged
+    listings inherit the category of the listing they were first seen on.
     """
     mapped = map_categories(spark, root).select("link_id", F.col("category").alias("label"))
-    cats = graph.page_categories(
-        followed_links(spark, root), relabel=mapped, paged=paged_products(spark, root)
+    followed = followed_links(spark, root)
+    offer_feed = L.sources_of_layout(read_sources(spark, root), "offer_feed").withColumn("_feed", F.lit(True))
+    excluded = (
+        F.coalesce(F.col("_feed"), F.lit(False))
+        & (F.col("role") == "category")
+        & F.coalesce(F.col("anchor").isin(L.EXCLUDED_CATEGORIES), F.lit(False))
     )
+    followed = followed.join(offer_feed, "source", "left").filter(~excluded).drop("_feed")
+    cats = graph.page_categories(followed, relabel=mapped, paged=paged_products(spark, root))
     return _page_context(spark, root, cats)
 
 
