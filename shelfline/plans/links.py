@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import urls as U
 from shelfline.functions.text import strip_ws
-from shelfline.operators import graph, links as L, paging
+from shelfline.operators import graph, layouts as Y, links as L, paging
 from shelfline.operators.captures import usable
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.sources.tables import read_sources, read_table
@@ -116,10 +116,50 @@ def catalog_context(spark: SparkSession, root: str) -> DataFrame:
         & F.coalesce(F.col("anchor").isin(L.EXCLUDED_CATEGORIES), F.lit(False))
     )
     followed = followed.join(offer_feed, "source", "left").filter(~excluded).drop("_feed")
+    # Spec-page subcategory links pass the root category through instead of naming their own.
+    spec = L.sources_of_layout(read_sources(spark, root), "spec_page").withColumn("_spec", F.lit(True))
+    followed = (
+        followed.join(spec, "source", "left")
+        .withColumn(
+            "role",
+            F.when(
+                F.coalesce(F.col("_spec"), F.lit(False)) & (F.col("role") == "subcategory"), F.lit("listing")
+            ).otherwise(F.col("role")),
+        )
+        .drop("_spec")
+    )
     cats = graph.page_categories(followed, relabel=mapped, paged=paged_products(spark, root))
+    # A spec-page product is labelled '<root category> > <category of the listing it was found on>'.
+    listing = F.col("_listing_category")
+    path = F.concat_ws(" > ", F.nullif(F.col("label"), F.lit("")), F.nullif(listing, F.lit("")))
+    cats = (
+        cats.join(followed.select("link_id", F.col("from_key").alias("_from")), "link_id", "left")
+        .join(spec_listing_categories(spark, root), [*RUN, "_from"], "left")
+        .withColumn(
+            "label",
+            F.when((F.col("role") == "product") & listing.isNotNull(), path).otherwise(F.col("label")),
+        )
+        .drop("_from", "_listing_category")
+    )
     return _page_context(spark, root, cats)
 
 
+def spec_listing_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each spec-page URL key's own category (breadcrumb, heading, title or URL), first capture first."""
+    sources = read_sources(spark, root)
+    captures = read_table(spark, root, "captures")
+    own = Y.page_category(Y.html_pages(captures, sources, "spec_page")).select("capture_id", "category")
+    keys = usable(captures).select(
+        "capture_id", *RUN, "fetched_at", U.url_key(U.resolve_url(F.col("url"), F.col("url"))).alias("_from")
+    )
+    return (
+        keys.join(own, "capture_id")
+        .groupBy(*RUN, "_from")
+        .agg(F.min(F.struct("fetched_at", "capture_id", "category")).alias("_c"))
+        .select(*RUN, "_from", F.col("_c.category").alias("_listing_category"))
+    )
+
+
 def map_categories(spark: SparkSession, root: str) -> DataFrame:
     """Price-list category links renamed through the mapping table, case normalized."""
     return L.map_categories(
