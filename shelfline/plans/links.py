@@ -134,7 +134,7 @@ def catalog_context(spark: SparkSession, root: str) -> DataFrame:
     path = F.concat_ws(" > ", F.nullif(F.col("label"), F.lit("")), F.nullif(listing, F.lit("")))
     cats = (
         cats.join(followed.select("link_id", F.col("from_key").alias("_from")), "link_id", "left")
-        .join(spec_listing_categories(spark, root), [*RUN, "_from"], "left")
+        .join(spec_listing_categories(spark, root, followed), [*RUN, "_from"], "left")
         .withColumn(
             "label",
             F.when((F.col("role") == "product") & listing.isNotNull(), path).otherwise(F.col("label")),
@@ -144,11 +144,22 @@ def catalog_context(spark: SparkSession, root: str) -> DataFrame:
     return _page_context(spark, root, cats)
 
 
-def spec_listing_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Each spec-page URL key's own category (breadcrumb, heading, title or URL), first capture first."""
+def spec_listing_categories(spark: SparkSession, root: str, followed: DataFrame) -> DataFrame:
+    """Own category (breadcrumb, heading, title or URL) of each spec-page listing, first capture first.
+
+    Only pages that hold a followed product link are listings, so captures are narrowed to their
+    keys before the HTML parse; product pages are left for the layout's own extraction.
+    """
     sources = read_sources(spark, root)
     captures = read_table(spark, root, "captures")
-    own = Y.page_category(Y.html_pages(captures, sources, "spec_page")).select("capture_id", "category")
+    listing_keys = (
+        followed.filter(F.col("role") == "product")
+        .select(*RUN, F.col("from_key").alias("_from"))
+        .distinct()
+    )
+    keyed = captures.withColumn("_from", U.url_key(U.resolve_url(F.col("url"), F.col("url"))))
+    listings = keyed.join(listing_keys, [*RUN, "_from"], "left_semi").drop("_from")
+    own = Y.page_category(Y.html_pages(listings, sources, "spec_page")).select("capture_id", "category")
     keys = usable(captures).select(
         "capture_id", *RUN, "fetched_at", U.url_key(U.resolve_url(F.col("url"), F.col("url"))).alias("_from")
     )
