@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import staged
+from shelfline.llm.tables import keyed, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 64
@@ -153,3 +153,23 @@ def _round(level: DataFrame, targets: DataFrame) -> DataFrame:
         (ratio * F.col("member.size") + F.round("member.words")).cast("bigint").alias("taken"),
         "t.source",
     )
+
+
+def repeat_to_targets(
+    documents: DataFrame, share: float = 1.5, weights: Sequence[float] = (3, 1, 2), most: float = 2
+) -> DataFrame:
+    """``documents`` (doc_id, source, text and any other columns), each row as often as the mix takes it.
+
+    Documents are taken whole, so the one that the mix would take in part is rounded.  Documents that
+    the mix leaves out, and those without words, are gone.  Repeats of a row share its copies evenly.
+    """
+    rows = keyed(documents)
+    taken = mix_sources(rows.select(F.col("key").alias("doc_id"), "row.source", "row.text"), share, weights, most)
+    copies = taken.where("size > 0").groupBy(F.col("doc_id").alias("key")).agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")
+    )
+    return (
+        rows.join(copies.where("copies > 0"), "key")
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .select("row.*")
+    )

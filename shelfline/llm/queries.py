@@ -11,9 +11,13 @@ from shelfline.llm import (
     html_text,
     language_id,
     license_scan,
+    line_dedup,
     mixing,
+    near_vectors,
+    ngram_join,
     packing,
 )
+from shelfline.llm import quality as quality_model
 from shelfline.llm.tables import read_corpus_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -47,3 +51,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.fingerprint_documents(read_corpus_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return near_vectors.near_duplicates(read_corpus_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    found = ngram_join.near_duplicate_documents(read_corpus_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    documents = read_corpus_table(spark, folder, "documents")
+    return line_dedup.deduplicate_lines(documents.select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    return quality_model.document_quality(documents, labels)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.session import fresh_dir
 
@@ -20,3 +21,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """(key, row): each row whole, beside a key made of its doc_id and text.
+
+    Rows stay apart from any column added later, whatever their columns are called.  Only repeats of
+    the same id and text share a key.
+    """
+    return documents.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
