@@ -117,12 +117,11 @@ def linked_items(dealt: DataFrame, compare: Compare, weights: str | None = None)
     return dealt.groupBy("task").applyInArrow(run, LINKS)
 
 
-def jaccard_links(group: pa.Table, percent: int) -> np.ndarray:
-    """Links between members whose ``items`` (sets of bigint) have 100 * intersection >= percent * union."""
-    lists = group.column("items").combine_chunks()
-    lists = lists if isinstance(lists, pa.ListArray) else lists.chunk(0)
-    sizes = np.diff(lists.offsets.to_numpy())
-    values = lists.flatten().to_numpy()
+def jaccard_links(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Links between sets with 100 * intersection >= percent * union.
+
+    ``values`` holds the distinct items of one set after the other, ``sizes`` how many each has.
+    """
     rows = np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(values, kind="stable")
     values, rows = values[order], rows[order]

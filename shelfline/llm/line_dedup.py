@@ -90,8 +90,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The window sets of the lines in ``wanted``."""
+def _chosen_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of the lines in ``wanted``, as they are compared."""
     for batch in batches:
         wanted = batch.column("wanted").to_pylist()
         for low, high, data, offsets in text_slices(*utf8_column(batch.column("text"))):
@@ -100,15 +100,22 @@ def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = [set(wanted[row]) for row in range(low, high)]
             picked = np.array([number in own[row] for row, number in zip(rows.tolist(), numbers.tolist(), strict=True)], bool)
             starts, ends = starts[picked], ends[picked]
-            hashes, owner = _windows(data, starts, ends)
-            cuts = np.searchsorted(owner, np.arange(len(starts) + 1))
-            items = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(cuts, cuts[1:], strict=False)]
+            lines = [data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(span_hashes(data, starts, ends).view(np.int64)), pa.array(map(len, items), pa.int64()), pa.array(items, pa.list_(pa.int64()))],
-                ["id", "weight", "items"],
+                [pa.array(span_hashes(data, starts, ends).view(np.int64)), pa.array(ends - starts), pa.array(lines, pa.binary())],
+                ["id", "weight", "line"],
             )
 
 
+def _line_links(group: pa.Table, percent: int) -> np.ndarray:
+    lines = group.column("line").to_pylist()
+    ends = np.cumsum([len(line) for line in lines])
+    hashes, owner = _windows(np.frombuffer(b"".join(lines), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
+    cuts = np.searchsorted(owner, np.arange(len(lines) + 1))
+    sets = [np.unique(hashes[low:high]) for low, high in zip(cuts, cuts[1:], strict=False)]
+    return jaccard_links(np.concatenate(sets), np.array([len(own) for own in sets]), percent)
+
+
 def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(key, dropped): for each document of ``documents`` (doc_id, text) the numbers of its lines to drop."""
     rows = keyed(documents.select(F.col("doc_id").cast("bigint"), "text")).select("key", "row.*")
@@ -122,12 +129,12 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         "lines-chosen",
     )
     compared = staged(
-        rows.join(broadcast_if_small(chosen, KEYS_MOST), "key").select("text", "wanted")
-        .mapInArrow(_chosen_sets, "id bigint, weight bigint, items array<bigint>").dropDuplicates(["id"]),
-        "lines-items",
+        rows.join(broadcast_if_small(chosen, KEYS_MOST), "key").select("key", "text", "wanted").dropDuplicates(["key"])
+        .mapInArrow(_chosen_lines, "id bigint, weight bigint, line binary"),
+        "lines-chosen-texts",
     )
     dealt = in_tasks(members.join(compared.select("id", "weight"), "id")).join(compared, "id")
-    links = linked_items(dealt, lambda group: jaccard_links(group, percent))
+    links = linked_items(dealt, lambda group: _line_links(group, percent))
     roots = connected_components(links.select(F.col("id").alias("node"), "near"))
     places = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     alike = places.join(roots, F.col("id") == F.col("node"), "left").where("n > 1 OR root IS NOT NULL").select(

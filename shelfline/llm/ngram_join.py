@@ -169,15 +169,21 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
                 ["id", "weight", "items"],
             )
 
+    def compare(group: pa.Table) -> np.ndarray:
+        items = group.column("items")
+        return jaccard_links(
+            pa.compute.list_flatten(items).to_numpy(), pa.compute.list_value_length(items).to_numpy(), percent
+        )
+
     compared = staged(
         rows.join(broadcast_if_small(chosen, KEYS_MOST), "key")
-        .select("id", "text")
-        .mapInArrow(whole, "id bigint, weight bigint, items array<bigint>")
-        .dropDuplicates(["id"]),
+        .select("key", "id", "text")
+        .dropDuplicates(["key"])
+        .mapInArrow(whole, "id bigint, weight bigint, items array<bigint>"),
         "ngram-items",
     )
     dealt = in_tasks(members.join(compared.select("id", "weight"), "id")).join(compared, "id")
-    links = linked_items(dealt, lambda group: jaccard_links(group, percent))
+    links = linked_items(dealt, compare)
     roots = connected_components(links.select(F.col("id").alias("node"), "near"))
     first = (
         sets.groupBy("id").agg(F.min("doc_id").alias("doc_id")).join(roots, F.col("id") == F.col("node"), "left")
