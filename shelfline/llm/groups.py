@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.tables import staged
+from shelfline.operators.joins import broadcast_if_small
 
 # A block's most members, and the weight (values held) of a task.
 BLOCK_MEMBERS = 2048
 BLOCK_WEIGHT = 2_000_000
+# Shared signatures up to this many (32 bytes each) are sent to all tasks, more are joined by a shuffle.
+HUBS_MOST = 1_000_000
 
 LINKS = "id bigint, n_links bigint, near bigint"
 # From a table of one hub's members and whether pairs are (all, across sides) to its boolean links.
@@ -36,7 +39,9 @@ def shared_signatures(signatures: DataFrame) -> DataFrame:
         signatures.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last"),
         "group-hubs",
     )
-    return staged(signatures.join(hubs, "signature").select("hub", "id").distinct(), "group-members")
+    return staged(
+        signatures.join(broadcast_if_small(hubs, HUBS_MOST), "signature").select("hub", "id").distinct(), "group-members"
+    )
 
 
 def in_tasks(members: DataFrame) -> DataFrame:

@@ -27,9 +27,8 @@ from shelfline.operators.joins import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
-# An item is frequent from this count on; the most frequent ones, up to the second number, are told apart.
-FREQUENT = 16
-FREQUENT_MOST = 1 << 20
+# Repeated items count as frequent, up to this many of them (8 bytes each), the most frequent ones first.
+FREQUENT_MOST = 1 << 22
 # Items counted together inside a task.
 COUNTED = 4_000_000
 # A class of frequent items holds about this many items of a set.
@@ -124,10 +123,18 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequent_items(documents: DataFrame) -> np.ndarray:
     """The most frequent items of all documents, sorted; at most FREQUENT_MOST, so their size is bounded."""
     counts = documents.select("text").mapInArrow(_repeated, "item bigint, n bigint").groupBy("item").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "item").limit(FREQUENT_MOST).select("item")
+    top = counts.orderBy(F.desc("n"), "item").limit(FREQUENT_MOST).select("item")
     return np.sort(top.toArrow().column("item").to_numpy().view(np.uint64))
 
 
+def _of_like_size(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``members`` (hub, id) without the pairs whose sizes alone rule out a link."""
+    sized = members.join(sizes, "id")
+    alike = sized.groupBy("hub").agg(F.count("*").alias("n"), F.min("weight").alias("least"), F.max("weight").alias("most"))
+    unlike = (F.col("n") == 2) & (100 * F.col("least") < percent * F.col("most"))
+    return staged(sized.join(alike.where(~unlike).select("hub"), "hub"), "ngram-members")
+
+
 def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Link documents whose sets of word 5-grams have 100 * intersection >= ``percent`` * union.
 
@@ -155,7 +162,11 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
         rows.mapInArrow(index, "key bigint, doc_id bigint, id bigint, n_shingles bigint, signatures array<bigint>"),
         "ngram-sets",
     )
-    members = shared_signatures(sets.select("id", F.explode("signatures").alias("signature")))
+    members = _of_like_size(
+        shared_signatures(sets.select("id", F.explode("signatures").alias("signature"))),
+        sets.groupBy("id").agg(F.min("n_shingles").alias("weight")),
+        percent,
+    )
     chosen = staged(
         sets.join(broadcast_if_small(members.select("id").distinct(), KEYS_MOST), "id").groupBy("id").agg(F.min("key").alias("key")),
         "ngram-chosen",
@@ -165,8 +176,7 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
         for batch in batches:
             items = [own.view(np.int64) for own in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(map(len, items), pa.int64()), pa.array(items, pa.list_(pa.int64()))],
-                ["id", "weight", "items"],
+                [batch.column("id"), pa.array(items, pa.list_(pa.int64()))], ["id", "items"]
             )
 
     def compare(group: pa.Table) -> np.ndarray:
@@ -179,10 +189,10 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
         rows.join(broadcast_if_small(chosen, KEYS_MOST), "key")
         .select("key", "id", "text")
         .dropDuplicates(["key"])
-        .mapInArrow(whole, "id bigint, weight bigint, items array<bigint>"),
+        .mapInArrow(whole, "id bigint, items array<bigint>"),
         "ngram-items",
     )
-    dealt = in_tasks(members.join(compared.select("id", "weight"), "id")).join(compared, "id")
+    dealt = in_tasks(members).join(compared, "id")
     links = linked_items(dealt, compare)
     roots = connected_components(links.select(F.col("id").alias("node"), "near"))
     first = (
