@@ -13,10 +13,21 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import number_text_to_double, strip_ws, truncate_to_long
 
+_END = "end of text"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 _INTEGRAL_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
+def parse_json(text: Column) -> Column:
+    """The text's one JSON value as a VARIANT; null if it isn't valid JSON or anything follows the value.
+
+    The parser itself stops after the first value.  Here the text is the first item of a list, so
+    whatever follows it makes the list invalid or moves the mark that must come second.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == _END, F.try_variant_get(items, "$[0]", "variant"))
+
+
 def field(v: Column, key: str) -> Column:
     """The value under a top-level key as VARIANT; SQL NULL when the key is absent."""
     return F.try_variant_get(v, f"$.{key}", "variant")
@@ -111,7 +122,7 @@ def to_quantity_strict_text(x: Column) -> Column:
     t = vtype(x)
     s = as_string(x)
     return F.coalesce(
-        F.when(t == "STRING", F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint")))
+        F.when(t == "STRING", F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint")))
         .when(t.rlike(_INTEGRAL_TYPES), F.try_variant_get(x, "$", "bigint"))
         .when(t.rlike(_NUMERIC_TYPES), truncate_to_long(F.try_variant_get(x, "$", "double")))
         .when(t == "BOOLEAN", F.try_variant_get(x, "$", "boolean").cast("bigint")),

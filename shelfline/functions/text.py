@@ -24,8 +24,14 @@ PRICE_REQUEST_KEYWORDS = [
     "недоступно",
 ]
 
-# Characters Python counts as digits that a number reader then refuses (superscripts, subscripts).
-_ODD_DIGITS = "²³¹⁰⁴⁵⁶⁷⁸⁹₀₁₂₃₄₅₆₇₈₉"
+# Characters that count as digits but that a number reader then refuses, as ranges for a regular
+# expression: superscripts, subscripts, digits in circles, brackets and with full stops, and others.
+_ODD_DIGITS = (
+    r"\x{B2}-\x{B3}\x{B9}\x{1369}-\x{1371}\x{19DA}\x{2070}\x{2074}-\x{2079}"
+    r"\x{2080}-\x{2089}\x{2460}-\x{2468}\x{2474}-\x{247C}\x{2488}-\x{2490}\x{24EA}"
+    r"\x{24F5}-\x{24FD}\x{24FF}\x{2776}-\x{277E}\x{2780}-\x{2788}\x{278A}-\x{2792}"
+    r"\x{10A40}-\x{10A43}\x{10E60}-\x{10E68}\x{11052}-\x{1105A}\x{1F100}-\x{1F10A}"
+)
 # An ASCII decimal number with optional sign, point and exponent, as Python's float() reads it.
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # What is left of a price after keeping only digits, dots and commas (commas become dots).

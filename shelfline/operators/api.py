@@ -41,7 +41,7 @@ RECORD_PATHS = [
 
 def parsed_bodies(captures: DataFrame) -> DataFrame:
     """Distinct 2xx captures with ``_v``, the body as VARIANT (null when not valid JSON)."""
-    return usable(captures).withColumn("_v", F.try_parse_json(F.col("body")))
+    return usable(captures).withColumn("_v", J.parse_json(F.col("body")))
 
 
 def api_captures(captures: DataFrame, sources: DataFrame, layout: str = "catalog_api") -> DataFrame:
@@ -74,7 +74,7 @@ def json_records(captures: DataFrame) -> DataFrame:
     path = F.lit(None).cast("string")
     for marker, p in reversed(RECORD_PATHS):
         path = F.when(F.col("url").contains(marker), F.lit(p)).otherwise(path)
-    v = F.try_parse_json(F.col("body"))
+    v = J.parse_json(F.col("body"))
     records = F.lit(None).cast("array<variant>")
     for _, p in reversed(RECORD_PATHS):
         records = F.when(F.col("path") == p, F.try_variant_get(v, p, "array<variant>")).otherwise(records)

@@ -128,7 +128,7 @@ def offer_variants(captures: DataFrame, sources: DataFrame, layout: str = "offer
     """
     lists = captures.join(sources_of_layout(sources, layout), "source", "left_semi")
     lists = usable(lists).filter(F.col("url").contains("/get_offers?"))
-    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    arr = F.try_variant_get(J.parse_json(F.col("body")), "$", "array<variant>")
     rows = lists.select("capture_id", *RUN, F.posexplode(arr).alias("variant_pos", "var"))
     var = F.col("var")
     prices = F.try_variant_get(var, "$.prices", "array<variant>")
@@ -196,7 +196,7 @@ def offer_lists(captures: DataFrame, sources: DataFrame, layout: str = "offer_fe
     """Per (source, run, URL) of an offer list: the first 2xx capture and whether it holds offers."""
     lists = captures.join(sources_of_layout(sources, layout), "source", "left_semi")
     lists = usable(lists).filter(F.col("url").contains("/get_offers?"))
-    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    arr = F.try_variant_get(J.parse_json(F.col("body")), "$", "array<variant>")
     return lists.groupBy(*RUN, "url").agg(
         F.min(F.struct("fetched_at", "capture_id", F.coalesce(F.size(arr) > 0, F.lit(False)).alias("ok"))).alias("_f")
     ).select(*RUN, F.col("url").alias("offers_url"), F.col("_f.capture_id").alias("offers_capture_id"), F.col("_f.ok").alias("ok"))
@@ -440,10 +440,9 @@ def page_category(pages: DataFrame) -> DataFrame:
     heading = _first_text(H.both(H.tag_is("h1"), H.has_class("page-title")))
     title = _first_text(H.tag_is("title"))
     segment = F.get(F.split(U.split_url(F.col("final_url"))["path"], "/"), 2)
-    words = F.split(F.regexp_replace(F.coalesce(segment, F.lit("")), "-", " "), " ")
-    titled = F.array_join(
-        F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))), " "
-    )
+    # Every run of letters starts with a capital, also after a digit: "3d-print" is "3D Print".
+    runs = F.regexp_extract_all(F.translate(F.coalesce(segment, F.lit("")), "-", " "), F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    titled = F.array_join(F.transform(runs, F.initcap), "")
     category = (
         F.when(F.size(crumb_texts) > 0, F.element_at(crumb_texts, -1))
         .when(heading.isNotNull(), heading)

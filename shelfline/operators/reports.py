@@ -35,7 +35,7 @@ def rejects_report(checked: DataFrame) -> DataFrame:
 
 def price_quality(raw: DataFrame) -> DataFrame:
     """Both price rules side by side with a status that tells missing, on-request and unreadable apart."""
-    v = F.try_parse_json(F.col("item"))
+    v = J.parse_json(F.col("item"))
     price = J.field(v, "price")
     with_price = raw.select(
         "item_seq",

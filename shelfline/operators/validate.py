@@ -98,7 +98,7 @@ def check_items(raw: DataFrame) -> DataFrame:
     keep = [c for c in raw.columns]
     parsed = raw.select(
         *keep,
-        F.try_parse_json(F.col("item")).alias("_v"),
+        J.parse_json(F.col("item")).alias("_v"),
         F.from_json(F.col("item"), _TEXT_SCHEMA).alias("_t"),
     )
     v = F.col("_v")

@@ -18,6 +18,7 @@ all selection afterwards is ordinary Spark column logic, see :mod:`shelfline.fun
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -54,17 +55,26 @@ CLOSES_P = {
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
     "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul", "li",
 }
-# An open element of the key is closed by a new start tag of any of these, unless a boundary
-# element (the value's second set) is open in between.
+# An open element of the key is closed by a new start tag of any of these.
 IMPLIED_END = {
-    "li": ({"li"}, {"ul", "ol"}),
-    "dt": ({"dt", "dd"}, {"dl"}),
-    "dd": ({"dt", "dd"}, {"dl"}),
-    "option": ({"option", "optgroup"}, {"select"}),
-    "td": ({"td", "th", "tr", "tbody", "thead", "tfoot"}, {"table"}),
-    "th": ({"td", "th", "tr", "tbody", "thead", "tfoot"}, {"table"}),
-    "tr": ({"tr", "tbody", "thead", "tfoot"}, {"table"}),
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "option": {"option", "optgroup"},
+    "td": {"td", "th", "tr", "tbody", "thead", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "thead", "tfoot"},
+    "tr": {"tr", "tbody", "thead", "tfoot"},
+    "p": CLOSES_P,
 }
+# Tags that place rows and cells see no further than their own table; all others stop at a cell or
+# list too, for start tags, and at a cell for end tags.
+TABLE_PARTS = {"table", "tr", "td", "th", "tbody", "thead", "tfoot"}
+CELLS = {"td", "th", "caption", "table", "button"}
+LISTS = {"ul", "ol", "dl", "select"}
+# A tag that the page's end cuts off.
+CUT_TAG = re.compile(r"<[/!?a-zA-Z][^>]*\Z")
+# Pages are returned in batches of this many.
+PAGES_PER_BATCH = 64
 
 
 class _TreeBuilder(HTMLParser):
@@ -74,22 +84,28 @@ class _TreeBuilder(HTMLParser):
             {"pos": 0, "end_pos": 0, "parent_pos": None, "tag": "#document", "attrs": [], "text": None}
         ]
         self.stack: list[int] = [0]
+        self.apart = False
 
     def _close_top(self) -> None:
         pos = self.stack.pop()
         self.nodes[pos]["end_pos"] = len(self.nodes) - 1
 
+    def _tag(self, depth: int) -> str:
+        return self.nodes[self.stack[depth]]["tag"]
+
+    def _close_to(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            self._close_top()
+
     def _close_implied(self, tag: str) -> None:
-        while len(self.stack) > 1:
-            top = self.nodes[self.stack[-1]]["tag"]
-            if top == "p" and tag in CLOSES_P:
-                self._close_top()
-                continue
-            rule = IMPLIED_END.get(top)
-            if rule and tag in rule[0]:
-                self._close_top()
-                continue
-            break
+        limits = {"table"} if tag in TABLE_PARTS - {"table"} else CELLS | LISTS
+        depth = len(self.stack) - 1
+        while depth > 0:
+            if tag in IMPLIED_END.get(self._tag(depth), ()):
+                self._close_to(depth)
+            elif self._tag(depth) in limits:
+                break
+            depth -= 1
 
     def _add(self, tag: str | None, attrs, text: str | None) -> int:
         pos = len(self.nodes)
@@ -120,23 +136,40 @@ class _TreeBuilder(HTMLParser):
         self._add(tag, attrs, None)
 
     def handle_endtag(self, tag):
-        open_tags = [self.nodes[p]["tag"] for p in self.stack]
-        if tag not in open_tags[1:]:
-            return
-        while len(self.stack) > 1:
-            done = self.nodes[self.stack[-1]]["tag"] == tag
-            self._close_top()
-            if done:
+        limits = {"table"} if tag in TABLE_PARTS else CELLS
+        for depth in range(len(self.stack) - 1, 0, -1):
+            if self._tag(depth) == tag:
+                self._close_to(depth)
+                break
+            if self._tag(depth) in limits:
                 break
 
     def handle_data(self, data):
-        if data:
+        last = self.nodes[-1]
+        if last["text"] is not None and last["parent_pos"] == self.stack[-1] and not self.apart:
+            last["text"] += data
+        elif data:
             self._add(None, None, data)
+        self.apart = False
+
+    def handle_comment(self, data):
+        """A comment keeps the texts on its two sides apart."""
+        self.apart = True
+
+    def parse_marked_section(self, i, report=1):
+        """A declaration such as ``<![ x ]>`` is a comment up to its first ``>``."""
+        self.apart = True
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def finish(self) -> list[dict]:
+        if self.cdata_elem is None:
+            self.rawdata = CUT_TAG.sub("", self.rawdata)
+        else:  # the page ends within a script, whose text has no tags
+            rest, self.rawdata = self.rawdata, ""
+            self.handle_data(rest)
         self.close()
-        while self.stack:
-            self._close_top()
+        self._close_to(0)
         return self.nodes
 
 
@@ -145,15 +178,14 @@ def parse_html(body: str | None) -> list[dict] | None:
     if body is None:
         return None
     builder = _TreeBuilder()
-    try:
-        builder.feed(body)
-    except Exception:
-        pass
+    builder.feed(body)
     return builder.finish()
 
 
 def _batches(batches: Iterator[pa.RecordBatch], body_col: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (
+        whole.slice(start, PAGES_PER_BATCH) for whole in batches for start in range(0, whole.num_rows, PAGES_PER_BATCH)
+    ):
         bodies = batch.column(batch.schema.get_field_index(body_col)).to_pylist()
         nodes = pa.array([parse_html(b) for b in bodies], type=_ARROW_NODE)
         keep = [i for i, f in enumerate(batch.schema) if f.name != body_col]

@@ -119,7 +119,7 @@ def normalize(item):
         city = d.get("city", MAIN)
         q = d.get("stock", 0)
         if isinstance(q, str):
-            q = int(q) if re.match(r"^[0-9]+$", q) else 0
+            q = int(q) if re.fullmatch(r"[0-9]+", q) else 0
         elif isinstance(q, bool):
             q = int(q)
         elif isinstance(q, (int, float)):
