@@ -172,27 +172,13 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
         "ngram-chosen",
     )
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = [own.view(np.int64) for own in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(items, pa.list_(pa.int64()))], ["id", "items"]
-            )
-
     def compare(group: pa.Table) -> np.ndarray:
-        items = group.column("items")
-        return jaccard_links(
-            pa.compute.list_flatten(items).to_numpy(), pa.compute.list_value_length(items).to_numpy(), percent
-        )
-
-    compared = staged(
-        rows.join(broadcast_if_small(chosen, KEYS_MOST), "key")
-        .select("key", "id", "text")
-        .dropDuplicates(["key"])
-        .mapInArrow(whole, "id bigint, items array<bigint>"),
-        "ngram-items",
-    )
-    dealt = in_tasks(members).join(compared, "id")
+        sets_of_group = list(shingle_sets(group.column("text").combine_chunks()))
+        return jaccard_links(np.concatenate(sets_of_group), np.array([len(items) for items in sets_of_group]), percent)
+
+    # Texts travel to the comparison, as their sets take several times the space.
+    compared = rows.join(broadcast_if_small(chosen, KEYS_MOST), "key").select("key", "id", "text").dropDuplicates(["key"])
+    dealt = in_tasks(members).join(compared.drop("key"), "id")
     links = linked_items(dealt, compare)
     roots = connected_components(links.select(F.col("id").alias("node"), "near"))
     first = (
