@@ -8,6 +8,8 @@ the first-seen deduplications, which are algebraic ``min`` aggregations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,24 @@ RECORD_PATHS = [
 ]
 
 
-def parsed_bodies(captures: DataFrame) -> DataFrame:
+def parsed_bodies(captures: DataFrame, distinct: Callable[[DataFrame], DataFrame] = distinct_captures) -> DataFrame:
     """Distinct 2xx captures with ``_v``, the body as VARIANT (null when not valid JSON)."""
-    return usable(captures).withColumn("_v", J.parse_json(F.col("body")))
+    return usable(captures, distinct=distinct).withColumn("_v", J.parse_json(F.col("body")))
+
 
+def api_captures(
+    captures: DataFrame,
+    sources: DataFrame,
+    layout: str = "catalog_api",
+    distinct: Callable[[DataFrame], DataFrame] = distinct_captures,
+) -> DataFrame:
+    """Usable captures of the API layout whose body is valid JSON without duplicate keys.
 
-def api_captures(captures: DataFrame, sources: DataFrame, layout: str = "catalog_api") -> DataFrame:
-    """Usable captures of the API layout whose body is valid JSON without duplicate keys."""
+    ``distinct`` drops stored repeats; a stream whose later step ignores repeats passes them on.
+    """
     df = captures.join(sources_of_layout(sources, layout), "source", "left_semi")
     return (
-        parsed_bodies(df)
+        parsed_bodies(df, distinct)
         .filter(F.col("_v").isNotNull())
         .withColumn("_path", U.split_url(F.col("url"))["path"])
     )

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.jsonvals import parse_json
+from shelfline.functions.text import WS
 from shelfline.operators.joins import broadcast_if_small
 
 # HTTP statuses worth another attempt; a transport error (null status) is retryable too.
@@ -83,6 +85,34 @@ def read_captures(captures: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_reason(body: Column, content_type: Column) -> Column:
+    """Why a page can't be read: empty_body, invalid_json or no_html; null for a readable page.
+
+    JSON must be exactly one value.  Any other page needs one start tag outside comments and
+    declarations; broken markup around it does no harm.
+    """
+    is_json = F.coalesce(F.lower(content_type).startswith("application/json"), F.lit(False))
+    markup = F.regexp_replace(body, r"(?s)<!--.*?-->|<![^>]*>", "")
+    return (
+        F.when(~F.coalesce(body.rlike(WS.replace("[", "[^", 1)), F.lit(False)), F.lit("empty_body"))
+        .when(is_json & parse_json(body).isNull(), F.lit("invalid_json"))
+        .when(~is_json & ~markup.rlike("<[A-Za-z][^>]*>"), F.lit("no_html"))
+    )
+
+
+def page_rejects(captures: DataFrame) -> DataFrame:
+    """Distinct 2xx pages that can't be read, with final URL, stage and reason."""
+    pages = captures.filter(is_ok(F.col("status"))).select(
+        "capture_id",
+        "source",
+        "run_id",
+        F.col("final_url").alias("url"),
+        F.lit("parse").alias("stage"),
+        unreadable_reason(F.col("body"), F.col("content_type")).alias("reason"),
+    )
+    return distinct_captures(pages.filter(F.col("reason").isNotNull()))
+
+
 def fetch_errors(captures: DataFrame) -> DataFrame:
     """Failed attempts per source and run by kind (blocked, http_error, exception) and detail."""
     status = F.col("status")

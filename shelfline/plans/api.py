@@ -63,8 +63,9 @@ def category_leaves(spark: SparkSession, root: str) -> DataFrame:
     return _leaves(_api(spark, root))
 
 
-def _product_slugs(api: DataFrame, sources: DataFrame) -> DataFrame:
-    leaves = _leaves(api).select(*RUN, F.col("slug").alias("_leaf"), F.col("label").alias("_leaf_label"))
+def product_occurrences(api: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Each product of the first list page of each leaf category, with its label and place."""
+    leaves = leaves.select(*RUN, F.col("slug").alias("_leaf"), F.col("label").alias("_leaf_label"))
     lists = api.filter(
         (F.col("_path") == A.PRODUCT_LIST_PATH) & (A.query_param(F.col("url"), "page") == "1")
     ).select(*RUN, "capture_id", "fetched_at", "_v", A.query_param(F.col("url"), "slug").alias("_leaf"))
@@ -76,7 +77,7 @@ def _product_slugs(api: DataFrame, sources: DataFrame) -> DataFrame:
         F.posexplode(F.try_variant_get(F.col("_v"), "$.data", "array<variant>")).alias("pos", "_p"),
     )
     slug = F.try_variant_get(F.col("_p"), "$.slug", "variant")
-    rows = rows.select(
+    return rows.select(
         *RUN,
         "capture_id",
         "fetched_at",
@@ -86,7 +87,11 @@ def _product_slugs(api: DataFrame, sources: DataFrame) -> DataFrame:
         F.concat(
             F.col("_leaf_label"), F.lit(" --- "), A.fstring(F.try_variant_get(F.col("_p"), "$.title", "variant"))
         ).alias("label"),
-    ).filter(F.col("_ok") & (F.col("slug") != ""))
+    ).filter(F.col("_ok") & (F.col("slug") != "")).drop("_ok")
+
+
+def _product_slugs(api: DataFrame, sources: DataFrame) -> DataFrame:
+    rows = product_occurrences(api, _leaves(api))
     first = rows.groupBy(*RUN, "slug").agg(F.min(F.struct("fetched_at", "capture_id", "pos", "label")).alias("_f"))
     hosts = broadcast_if_small(sources.select("source", "api_host"))
     return first.join(hosts, "source", "left").select(

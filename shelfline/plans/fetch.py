@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import captures as C
+from shelfline.session import fresh_dir
+from shelfline.sinks.tables import read_partitioned, write_partitioned
 from shelfline.sources.tables import read_sources, read_table
 
 
@@ -21,3 +23,11 @@ def fetch_errors(spark: SparkSession, root: str) -> DataFrame:
 def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Each requested URL classed by its last attempt as ok, retryable, exhausted or failed."""
     return C.fetch_outcomes(read_table(spark, root, "captures"), read_sources(spark, root))
+
+
+def page_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Crawled pages that can't be read, written to a rejects table partitioned by source and run."""
+    out = fresh_dir(spark, "page_rejects")
+    write_partitioned(C.page_rejects(read_table(spark, root, "crawl_pages")), out)
+    schema = "capture_id BIGINT, url STRING, stage STRING, reason STRING, source STRING, run_id STRING"
+    return read_partitioned(spark, out, schema, ["capture_id", "source", "run_id", "url", "stage", "reason"])

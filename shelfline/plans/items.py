@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import reports
+from shelfline.operators import prices, reports
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.validate import (
     CATALOG_FIELDS,
@@ -142,3 +142,8 @@ def write_run_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Every source's exports per run in CSV and JSON; one row per folder with its line count."""
     out = fresh_dir(spark, "write_run_outputs")
     return exports.write_run(spark, catalog_items(spark, root), read_sources(spark, root), out)
+
+
+def supplier_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest and the dearest supplier per product name, unit and currency, at last known prices."""
+    return prices.supplier_price_comparison(catalog_stock_lines(spark, root))

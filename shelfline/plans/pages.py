@@ -227,7 +227,7 @@ LAYOUT_RECORDS = {
 }
 
 
-def layout_records(spark: SparkSession, root: str, layout: str, context: DataFrame) -> DataFrame:
+def layout_records(spark: SparkSession, root: str, layout: str, context: DataFrame | None) -> DataFrame:
     """Raw item records of one layout (lineage: capture_id, pos, source, run_id)."""
     if layout == "catalog_api":
         api = api_plan._api(spark, root)
@@ -247,7 +247,8 @@ def build_layouts(spark: SparkSession, root: str, layouts: list[str], name: str)
     Returns the catalog as written.  The page context is computed once and staged for all layouts.
     """
     out = fresh_dir(spark, name)
-    context = _staged_context(spark, root, out)
+    # API items get their category from the API's own category tree.
+    context = None if layouts == ["catalog_api"] else _staged_context(spark, root, out)
     records = None
     for layout in layouts:
         r = layout_records(spark, root, layout, context).select(*LINEAGE, "item")

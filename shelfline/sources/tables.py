@@ -30,8 +30,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Fetch attempts of crawls whose pages link to each other.
+SCHEMAS["crawl_pages"] = SCHEMAS["captures"]
+
 # Tables whose rows grow with the crawl; the two lookup tables are always read as they are.
-GROWING = {"captures", "raw_items", "links", "listing_pages"}
+GROWING = {"captures", "crawl_pages", "raw_items", "links", "listing_pages"}
 
 
 def spread(df: DataFrame) -> DataFrame:
