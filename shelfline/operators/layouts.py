@@ -28,7 +28,7 @@ from shelfline.functions.text import (
 )
 from shelfline.operators.captures import distinct_pages, usable
 from shelfline.operators.joins import broadcast_if_small
-from shelfline.operators.links import sources_of_layout
+from shelfline.operators.links import EXCLUDED_CATEGORIES, rename_categories, sources_of_layout
 from shelfline.operators.validate import MAIN_STOCK, PIECE
 from shelfline.sources.html_nodes import with_nodes
 
@@ -702,3 +702,71 @@ def page_links(pages: DataFrame) -> DataFrame:
         U.url_key(url).alias("url_key"),
         F.col("_l.anchor").alias("anchor"),
     )
+
+
+def root_categories(layout: str) -> Column:
+    """Array of (category, href) of a catalog root page of ``layout``, names cleaned as it does."""
+    link = H.tag_is("a")
+
+    def named(category: Column, href: Column) -> Column:
+        return F.struct(category.alias("category"), href.alias("href"))
+
+    def filled(links: Column) -> Column:
+        return F.filter(links, lambda e: _nonempty(H.attr(e, "href")))
+
+    if layout == "price_table":
+        links = H.elements(_nodes(), H.both(link, lambda n: H.attr(n, "href").startswith("/price/")))
+
+        def name(e: Column) -> Column:
+            spans = H.within(_nodes(), e, H.tag_is("span"))
+            return F.coalesce(H.first(H.texts_of_all(_nodes(), spans)), F.lit(""))
+
+        return F.transform(links, lambda e: named(name(e), H.attr(e, "href")))
+    if layout == "spec_page":
+        catalog = H.elements(_nodes(), H.both(H.tag_is("div"), H.id_is("catalog")))
+        boxes = H.within_any(_nodes(), catalog, H.both(H.tag_is("div"), H.has_class("box")))
+        found = F.transform(
+            boxes,
+            lambda b: named(
+                strip_ws(H.first(H.texts_of_all(_nodes(), H.within(_nodes(), b, link)))),
+                H.attr(H.first(H.within(_nodes(), b, H.both(link, H.has_attr("href")))), "href"),
+            ),
+        )
+        return F.filter(found, lambda c: c["category"].isNotNull())
+    if layout == "variant_page":
+        buttons = H.elements(_nodes(), H.has_class("uk-button"))
+        links = F.filter(
+            H.span_of(_nodes(), buttons),
+            lambda n: (n["tag"] == "a") & F.exists(buttons, lambda b: (n["pos"] >= b["pos"]) & (n["pos"] <= b["end_pos"])),
+        )
+        hrefs = F.transform(F.filter(links, H.has_attr("href")), lambda e: H.attr(e, "href"))
+        texts = F.slice(H.texts_of_all(_nodes(), links), F.lit(1), F.size(hrefs))
+        return F.transform(texts, lambda t, i: named(clean_text(t), F.get(hrefs, i)))
+    if layout == "script_stock":
+        links = filled(H.elements(_nodes(), H.both(link, H.has_class("block_main_left_menu__link"))))
+        return F.transform(links, lambda e: named(strip_ws(F.coalesce(H.attr(e, "title"), F.lit(""))), H.attr(e, "href")))
+    if layout == "offer_feed":
+        links = filled(H.elements(_nodes(), H.both(link, H.has_class("card-header"))))
+        found = F.transform(links, lambda e: named(_anchor(e), H.attr(e, "href")))
+        return F.filter(found, lambda c: ~F.coalesce(c["category"].isin(EXCLUDED_CATEGORIES), F.lit(False)))
+    raise ValueError(f"no category rules for layout {layout!r}")
+
+
+def category_links(pages: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Category names and URLs of catalog root pages, in page order.
+
+    ``pages`` carries ``layout`` and ``nodes``.  Price-list names go through ``mapping``.
+    """
+    found = F.array().cast("array<struct<category:string,href:string>>")
+    for layout in HTML_LAYOUTS:
+        found = F.when(F.col("layout") == layout, root_categories(layout)).otherwise(found)
+    rows = pages.select("capture_id", *RUN, "layout", "final_url", F.posexplode(found).alias("pos", "_c"))
+    rows = rows.select("*", F.col("_c.category").alias("_name")).withColumnRenamed("layout", "_layout")
+    category = F.when(F.col("_layout") == "price_table", F.col("category")).otherwise(F.col("_name"))
+    return rename_categories(rows, mapping).select(
+        "capture_id",
+        F.col("pos").cast("int").alias("pos"),
+        *RUN,
+        category.alias("category"),
+        U.resolve_url(F.col("final_url"), F.coalesce(F.col("_c.href"), F.lit(""))).alias("url"),
+    )

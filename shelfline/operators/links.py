@@ -111,6 +111,15 @@ def exclude_categories(links: DataFrame, sources: DataFrame, layout: str = "offe
     return cats.filter(~drop).select("link_id", "run_id", "anchor", "href")
 
 
+def rename_categories(named: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add ``category``: ``_name`` renamed by its source's mapping, first letter upper, the rest lower."""
+    lookup = broadcast_if_small(
+        mapping.select("source", F.col("name").alias("_name"), "mapped_name").dropDuplicates(["source", "_name"])
+    )
+    name = F.coalesce(F.col("mapped_name"), F.col("_name"))
+    return named.join(lookup, ["source", "_name"], "left").withColumn("category", capitalize_first(name)).drop("mapped_name")
+
+
 def map_categories(
     links: DataFrame, sources: DataFrame, mapping: DataFrame, layout: str = "price_table"
 ) -> DataFrame:
@@ -118,12 +127,4 @@ def map_categories(
     cats = _followable_categories(links, sources, layout).withColumn(
         "_name", F.coalesce(F.col("anchor"), F.lit(""))
     )
-    lookup = broadcast_if_small(
-        mapping.select("source", F.col("name").alias("_name"), "mapped_name").dropDuplicates(
-            ["source", "_name"]
-        )
-    )
-    name = F.coalesce(F.col("mapped_name"), F.col("_name"))
-    return cats.join(lookup, ["source", "_name"], "left").select(
-        "link_id", "anchor", capitalize_first(name).alias("category")
-    )
+    return rename_categories(cats, mapping).select("link_id", "anchor", "category")

@@ -96,3 +96,11 @@ def apply_stages(spark: SparkSession, root: str) -> DataFrame:
 def page_links(spark: SparkSession, root: str) -> DataFrame:
     """Category, subcategory, product, next-page and colour links of every captured HTML page."""
     return Y.page_links(_html_pages(spark, root))
+
+
+def category_links(spark: SparkSession, root: str) -> DataFrame:
+    """Category names and URLs from each site's captured catalog root pages."""
+    layouts = broadcast_if_small(read_sources(spark, root).select("source", "layout"))
+    starts = usable(read_table(spark, root, "crawl_pages").filter("is_start"), distinct=distinct_pages)
+    pages = starts.join(layouts, "source").select("capture_id", "source", "run_id", "layout", "final_url", "body")
+    return Y.category_links(with_nodes(pages), read_table(spark, root, "category_mapping"))
