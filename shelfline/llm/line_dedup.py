@@ -141,7 +141,8 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         "id", "first", F.coalesce("root", "id").alias("root")
     )
     alike = staged(alike, "lines-alike")
-    kept = alike.groupBy("root").agg(F.min("first").alias("kept"))
+    # Written before the join, so that Spark can split the lines of a large group.
+    kept = staged(alike.groupBy("root").agg(F.min("first").alias("kept")), "lines-kept")
     return (
         lines.join(alike.join(kept, "root").select("id", "kept"), "id")
         .where(~place.eqNullSafe(F.col("kept")))

@@ -181,14 +181,14 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
     dealt = in_tasks(members).join(compared.drop("key"), "id")
     links = linked_items(dealt, compare)
     roots = connected_components(links.select(F.col("id").alias("node"), "near"))
-    first = (
+    first = staged(
         sets.groupBy("id").agg(F.min("doc_id").alias("doc_id")).join(roots, F.col("id") == F.col("node"), "left")
-        .select("id", "doc_id", F.coalesce("root", "id").alias("root"))
-    )
-    named = staged(
-        first.join(first.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("id", "component_id"),
-        "ngram-components",
+        .select("id", "doc_id", F.coalesce("root", "id").alias("root")),
+        "ngram-first",
     )
+    # Written before the join, so that Spark can split the sets of a large component.
+    names = staged(first.groupBy("root").agg(F.min("doc_id").alias("component_id")), "ngram-names")
+    named = staged(first.join(names, "root").select("id", "component_id"), "ngram-components")
     return sets.join(named, "id", "left").select(
         "key", "doc_id", "n_shingles", F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
