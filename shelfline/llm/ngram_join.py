@@ -69,14 +69,34 @@ def set_id(items: np.ndarray) -> int | None:
     return int(mix(items.sum(keepdims=True, dtype=np.uint64) + np.uint64(len(items))).view(np.int64)[0])
 
 
-def signatures(items: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+class ItemSet:
+    """A fixed set of items: sorted, with a bit table over their leading bits that rules out most others."""
+
+    def __init__(self, items: np.ndarray) -> None:
+        self.items = np.sort(items)
+        bits = (8 * len(items) + 8).bit_length()
+        self.shift = np.uint64(64 - bits)
+        marks = np.zeros(1 << bits, bool)
+        marks[items >> self.shift] = True
+        self.marks = np.packbits(marks, bitorder="little")
+
+    def holds(self, items: np.ndarray) -> np.ndarray:
+        """Which of ``items`` are in the set."""
+        mark = items >> self.shift
+        held = (self.marks[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        likely = items[held]
+        place = np.searchsorted(self.items, likely)
+        held[held] = self.items[np.minimum(place, len(self.items) - 1)] == likely
+        return held
+
+
+def signatures(items: np.ndarray, frequent: ItemSet, percent: int = PERCENT) -> np.ndarray:
     """Signatures of a sorted set such that any other set with this similarity shares one."""
     size = len(items)
     if size * 100 // percent == size:  # only an equal set is that similar
         return np.zeros(0, np.uint64)
     needed = size - -(-percent * size // 100) + 1
-    place = np.searchsorted(frequent, items)
-    common = frequent[np.minimum(place, len(frequent) - 1)] == items if len(frequent) else np.zeros(size, bool)
+    common = frequent.holds(items)
     rare, often = items[~common], items[common]
     if len(rare) >= needed:
         return rare[:needed]
@@ -120,11 +140,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def frequent_items(documents: DataFrame) -> np.ndarray:
-    """The most frequent items of all documents, sorted; at most FREQUENT_MOST, so their size is bounded."""
+def frequent_items(documents: DataFrame) -> ItemSet:
+    """The most frequent items of all documents; at most FREQUENT_MOST, so their size is bounded."""
     counts = documents.select("text").mapInArrow(_repeated, "item bigint, n bigint").groupBy("item").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "item").limit(FREQUENT_MOST).select("item")
-    return np.sort(top.toArrow().column("item").to_numpy().view(np.uint64))
+    return ItemSet(top.toArrow().column("item").to_numpy().view(np.uint64))
 
 
 def _of_like_size(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:

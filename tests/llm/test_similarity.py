@@ -78,7 +78,7 @@ def test_similar_sets_share_a_signature(common):
     chance = np.random.default_rng(3)
     for size in (4, 5, 9, 31, 64, 200, 700):
         base = np.unique(chance.integers(0, 2**63, size, dtype=np.uint64))
-        frequent = np.sort(chance.permutation(base)[: int(common * len(base))])
+        frequent = ngram_join.ItemSet(chance.permutation(base)[: int(common * len(base))])
         dropped = len(base) // 9
         one = np.unique(np.concatenate([base[dropped:], chance.integers(0, 2**63, dropped, dtype=np.uint64)]))
         if alike(set(base.tolist()), set(one.tolist())):
