@@ -179,9 +179,12 @@ def offers(api: DataFrame) -> DataFrame:
 
 
 def id_key(offer: Column) -> Column:
-    """Offer id as its JSON text ('' when absent): 7, "7" and null are three different keys."""
+    """Offer id as its JSON text ('' when absent): 7, 7.0, "7" and null are four different keys."""
     i = F.try_variant_get(offer, "$.id", "variant")
-    return F.when(i.isNull(), F.lit("")).otherwise(F.to_json(i))
+    text = F.to_json(i)
+    # VARIANT writes 7.0 as 7, but keeps it as a decimal; so it does with whole numbers too long for a bigint.
+    fraction = F.schema_of_variant(i).startswith("DECIMAL") & text.try_cast("bigint").isNotNull() & ~text.contains(".")
+    return F.when(i.isNull(), F.lit("")).when(fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def dedup_offers(offer_rows: DataFrame) -> DataFrame:

@@ -80,21 +80,20 @@ def inherit_labels(nodes: DataFrame, keys: list[str] = RUN) -> DataFrame:
     doubles the distance covered each round, so a chain of length L needs about log2(L) rounds.
     """
     state = nodes.select(*keys, "node", "parent", "label")
-    known = state.select(*keys, F.col("node").alias("parent"))
+    known = state.select(*keys, F.col("node").alias("parent"), F.lit(True).alias("_has"))
+    # Only rows that wait for a parent's label are joined: the others have no parent to share a key by.
+    waiting = F.col("label").isNull() & F.col("parent").isNotNull()
+    solved = state.filter(~waiting).select(
+        *keys, "node", F.lit(None).cast("string").alias("parent"), F.coalesce("label", F.lit("")).alias("label")
+    )
     # A parent that is not itself a node ends the chain without a label.
-    state = (
-        state.join(known.withColumn("_has", F.lit(True)), [*keys, "parent"], "left")
-        .withColumn(
-            "label",
-            F.when(
-                F.col("label").isNull() & (F.col("parent").isNull() | F.col("_has").isNull()),
-                F.lit(""),
-            ).otherwise(F.col("label")),
-        )
-        .withColumn("parent", F.when(F.col("label").isNull(), F.col("parent")))
-        .drop("_has")
+    linked = state.filter(waiting).join(known, [*keys, "parent"], "left").select(
+        *keys,
+        "node",
+        F.when(F.col("_has"), F.col("parent")).alias("parent"),
+        F.when(F.col("_has").isNull(), F.lit("")).alias("label"),
     )
-    state = _cut(state)
+    state = _cut(solved.unionByName(linked))
     open_count = state.filter(F.col("label").isNull()).count()
     while open_count > 0:
         up = state.select(
@@ -103,14 +102,10 @@ def inherit_labels(nodes: DataFrame, keys: list[str] = RUN) -> DataFrame:
             F.col("parent").alias("_pp"),
             F.col("label").alias("_pl"),
         )
-        state = _cut(
-            state.join(up, [*keys, "parent"], "left").select(
-                *keys,
-                "node",
-                F.when(F.col("label").isNull() & F.col("_pl").isNull(), F.col("_pp")).alias("parent"),
-                F.coalesce(F.col("label"), F.col("_pl")).alias("label"),
-            )
+        moved = state.filter(F.col("label").isNull()).join(up, [*keys, "parent"], "left").select(
+            *keys, "node", F.when(F.col("_pl").isNull(), F.col("_pp")).alias("parent"), F.col("_pl").alias("label")
         )
+        state = _cut(state.filter(F.col("label").isNotNull()).unionByName(moved))
         now_open = state.filter(F.col("label").isNull()).count()
         if now_open == open_count:
             break
@@ -121,7 +116,7 @@ def inherit_labels(nodes: DataFrame, keys: list[str] = RUN) -> DataFrame:
 def page_categories(
     allowed: DataFrame, relabel: DataFrame | None = None, paged: DataFrame | None = None
 ) -> DataFrame:
-    """Role and category of every linked URL key of a run, from the first link that names it.
+    """Role, category and ``from_key`` (page of the link) of every linked URL key of a run, by its first link.
 
     The first link (smallest id) to a key decides.  A category or subcategory link carries its
     own cleaned anchor; any other link inherits the category of the page it was found on.
@@ -130,7 +125,7 @@ def page_categories(
     names mapped through a site's mapping table.  ``paged`` (keys, ``node``, ``parent``, ``rank``)
     adds product pages found on browser-paged listings: a page no link names inherits the
     category of the listing (``parent``) of its first appearance (smallest ``rank``), with role
-    ``product`` and no link id.
+    ``product``, no link id and no ``from_key``.
     """
     first = allowed.groupBy(*RUN, "url_key").agg(
         F.min(F.struct("link_id", "role", "anchor", "from_key")).alias("_l")
@@ -141,6 +136,7 @@ def page_categories(
         F.col("url_key").alias("node"),
         F.col("_l.link_id").alias("link_id"),
         F.col("_l.role").alias("role"),
+        F.col("_l.from_key").alias("from_key"),
         F.when(~own, F.col("_l.from_key")).alias("parent"),
         F.when(own, clean_text(F.col("_l.anchor"))).alias("label"),
     )
@@ -152,6 +148,7 @@ def page_categories(
             "node",
             "link_id",
             "role",
+            "from_key",
             "parent",
             F.when(F.col("label").isNotNull(), F.coalesce(F.col("_relabel"), F.col("label"))).alias("label"),
         )
@@ -165,6 +162,7 @@ def page_categories(
                 "node",
                 F.lit(None).cast("bigint").alias("link_id"),
                 F.lit("product").alias("role"),
+                F.lit(None).cast("string").alias("from_key"),
                 F.col("_p.parent").alias("parent"),
                 F.lit(None).cast("string").alias("label"),
             )
@@ -172,7 +170,7 @@ def page_categories(
         nodes = nodes.unionByName(extra)
     nodes = _cut(nodes)
     labels = inherit_labels(nodes)
-    return nodes.select(*RUN, "node", "link_id", "role").join(labels, [*RUN, "node"])
+    return nodes.select(*RUN, "node", "link_id", "role", "from_key").join(labels, [*RUN, "node"])
 
 
 def spread_from_roots(roots: DataFrame, edges: DataFrame, keys: list[str] = RUN) -> DataFrame:

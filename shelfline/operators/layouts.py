@@ -29,6 +29,7 @@ from shelfline.functions.text import (
 from shelfline.operators.captures import distinct_pages, usable
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.links import EXCLUDED_CATEGORIES, rename_categories, sources_of_layout
+from shelfline.operators.properties import block_texts
 from shelfline.operators.validate import MAIN_STOCK, PIECE
 from shelfline.sources.html_nodes import with_nodes
 
@@ -470,17 +471,7 @@ def variant_page_fields(pages: DataFrame) -> DataFrame:
         ),
         lambda e: F.struct(H.attr(e, "priceid").alias("id"), number_text_to_double(H.attr(e, "price")).alias("value")),
     )
-    keys = H.elements(_nodes(), H.class_is("sz-text-large"))
-    key_texts = H.texts_of_all(_nodes(), keys)
-    value_texts = F.flatten(
-        F.transform(
-            keys,
-            lambda k: F.coalesce(
-                H.texts(_nodes(), H.first(F.filter(H.next_element_siblings(_nodes(), k), lambda s: s["tag"] == "div"))),
-                F.array().cast("array<string>"),
-            ),
-        )
-    )
+    key_texts, value_texts = block_texts()
     n = F.least(F.size(key_texts), F.size(value_texts))
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.struct(F.element_at(key_texts, i).alias("k"), F.element_at(value_texts, i).alias("v")))
     pairs = F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<k:string,v:string>>"))

@@ -132,16 +132,16 @@ def catalog_context(spark: SparkSession, root: str) -> DataFrame:
     # A spec-page product is labelled '<root category> > <category of the listing it was found on>'.
     listing = F.col("_listing_category")
     path = F.concat_ws(" > ", F.nullif(F.col("label"), F.lit("")), F.nullif(listing, F.lit("")))
-    cats = (
-        cats.join(followed.select("link_id", F.col("from_key").alias("_from")), "link_id", "left")
+    linked = (F.col("role") == "product") & F.col("from_key").isNotNull()
+    products = (
+        cats.filter(linked)
+        .withColumnRenamed("from_key", "_from")
         .join(spec_listing_categories(spark, root, followed), [*RUN, "_from"], "left")
-        .withColumn(
-            "label",
-            F.when((F.col("role") == "product") & listing.isNotNull(), path).otherwise(F.col("label")),
-        )
+        .withColumn("label", F.when(listing.isNotNull(), path).otherwise(F.col("label")))
         .drop("_from", "_listing_category")
     )
-    return _page_context(spark, root, cats)
+    others = cats.filter(~F.coalesce(linked, F.lit(False))).drop("from_key")
+    return _page_context(spark, root, products.unionByName(others))
 
 
 def spec_listing_categories(spark: SparkSession, root: str, followed: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators import api as A
 from shelfline.operators import layouts as Y
+from shelfline.operators import properties as P
 from shelfline.operators.validate import CATALOG_FIELDS, accepted, check_items, rejected
 from shelfline.plans import api as api_plan
 from shelfline.plans import links as links_plan
@@ -306,3 +308,14 @@ def offer_feed_catalog(spark: SparkSession, root: str) -> DataFrame:
 def catalog_api_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The API site's validated catalog, exported per run."""
     return build_layouts(spark, root, ["catalog_api"], "catalog_api_catalog")
+
+
+def product_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Every name and value of the suppliers' product characteristics, from pages and API offers, in one table."""
+    offers = A.offers(A.api_captures(read_table(spark, root, "captures"), read_sources(spark, root)))
+    first = F.lit(0)
+    return (
+        P.properties_of(_pages(spark, root, "spec_page"), P.table_properties(), first)
+        .unionByName(P.properties_of(_pages(spark, root, "variant_page"), P.block_properties(), first))
+        .unionByName(P.properties_of(offers.withColumnRenamed("pos", "offer_pos"), P.offer_properties(F.col("offer")), F.col("offer_pos")))
+    )
