@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,25 +121,24 @@ class Stage:
 def apply_stages(df: DataFrame, stages: list[Stage], source_col: str = "source") -> DataFrame:
     """Run stages in ascending priority; per-source overrides reorder or skip a stage for a source.
 
-    Each (priority, stage) step applies only to the sources it covers at that priority, and
-    leaves the other rows as they are.  Stages must keep the schema (map and filter steps).
+    Sources with the same order of stages go through them together, so ``df`` is read once for each
+    different order.  Stages must keep the schema and look at one row at a time (map and filter steps).
     """
-    steps: list[tuple[int, int, Stage, list[str] | None, list[str]]] = []
-    for order, st in enumerate(stages):
-        moved = {s: p for s, p in st.overrides.items() if p is not None}
-        skipped = [s for s, p in st.overrides.items() if p is None]
-        steps.append((st.priority, order, st, None, sorted(set(moved) | set(skipped))))
-        for s, p in moved.items():
-            steps.append((p, order, st, [s], []))
-    out = df
-    for _, _, st, only, excluded in sorted(steps, key=lambda x: (x[0], x[1])):
-        if only is not None:
-            cover = F.col(source_col).isin(only)
-        elif excluded:
-            cover = ~F.col(source_col).isin(excluded)
-        else:
-            out = out.transform(st.fn)
-            continue
-        cover = F.coalesce(cover, F.lit(only is None))
-        out = out.filter(cover).transform(st.fn).unionByName(out.filter(~cover))
-    return out
+
+    def order(source: str | None) -> tuple[int, ...]:
+        placed = [(stage.overrides.get(source, stage.priority), number) for number, stage in enumerate(stages)]
+        return tuple(number for _, number in sorted(p for p in placed if p[0] is not None))
+
+    def run(rows: DataFrame, numbers: tuple[int, ...]) -> DataFrame:
+        return reduce(lambda out, number: out.transform(stages[number].fn), numbers, rows)
+
+    usual = order(None)
+    special: dict[tuple[int, ...], list[str]] = {}
+    for source in sorted({name for stage in stages for name in stage.overrides}):
+        if order(source) != usual:
+            special.setdefault(order(source), []).append(source)
+    if not special:
+        return run(df, usual)
+    named = F.coalesce(F.col(source_col).isin([name for names in special.values() for name in names]), F.lit(False))
+    parts = [run(df.filter(F.col(source_col).isin(names)), numbers) for numbers, names in special.items()]
+    return reduce(DataFrame.unionByName, parts, run(df.filter(~named), usual))

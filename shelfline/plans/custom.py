@@ -14,6 +14,8 @@ from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.validate import RAW_LINEAGE, accepted
 from shelfline.plans import items as items_plan
 from shelfline.plans import pages as pages_plan
+from shelfline.session import fresh_dir
+from shelfline.sinks.tables import stage
 from shelfline.sources.html_nodes import with_nodes
 from shelfline.sources.tables import read_sources, read_table
 
@@ -89,7 +91,8 @@ def apply_stages(spark: SparkSession, root: str) -> DataFrame:
         r["source"]
         for r in read_sources(spark, root).filter("compact_export").select("source").collect()
     ]
-    catalog = items_plan.catalog_items(spark, root)
+    # Written once, as every order of stages reads it.
+    catalog = stage(items_plan.catalog_items(spark, root), f"{fresh_dir(spark, 'apply_stages')}/catalog")
     return C.apply_stages(catalog, item_stages(compact)).select(*RAW_LINEAGE, *[c for c in catalog.columns if c not in RAW_LINEAGE])
 
 

@@ -61,7 +61,7 @@ def script_ids(spark: SparkSession, root: str) -> DataFrame:
 def _joined_offers(spark: SparkSession, root: str) -> DataFrame:
     captures = read_table(spark, root, "captures")
     sources = read_sources(spark, root)
-    ids = Y.script_ids(Y.html_pages(captures, sources, "offer_feed"))
+    ids = Y.script_ids(Y.html_pages(captures, sources, "offer_feed")).drop("nodes")
     return Y.join_offers(ids, Y.offer_lists(captures, sources), sources)
 
 
