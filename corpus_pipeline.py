@@ -25,7 +25,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document, or line, has; gone if that leaves nothing."""
-    left = deduplicate_lines(docs).where("lines_dropped = 0 OR trim(BOTH FROM text) <> ''")
+    left = deduplicate_lines(docs).where(F.expr("lines_dropped = 0") | F.col("text").rlike(r"\S"))
     length = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
     return left.withColumns(length).select(*docs.columns)
 

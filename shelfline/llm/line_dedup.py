@@ -1,8 +1,8 @@
 """Remove repeated and nearly repeated lines, keeping one line of each group of alike ones.
 
-A line's character windows are hashed once; the smallest hash in each of BINS ranges makes its MinHash
-signature, and lines that agree in one band of it are compared by their whole sets of windows.  Alike
-lines are joined to groups by union over the whole corpus, and the first line of a group, by doc_id
+Equal lines are found by a hash of the whole line, however short.  A line's character windows are hashed
+once; the smallest hash in each of BINS ranges makes its MinHash signature, and lines that agree in one
+band of it are compared by their whole sets of windows.  Alike lines are joined to groups by union over the whole corpus, and the first line of a group, by doc_id
 and place, stays.
 """
 
@@ -22,8 +22,7 @@ from shelfline.llm.text_arrays import byte_windows, is_space, line_spans, lower_
 from shelfline.operators.joins import broadcast_if_small
 
 PERCENT = 80
-# Lines with fewer bytes stay: short sentences and headings repeat by chance.
-MIN_BYTES = 40
+# Lines with fewer bytes than a window can only be equal, not alike.
 WINDOW = 8
 # Eight bands of four: lines with a similarity of 0.8 share one in 98.5 of 100 cases, with 0.9 in all but a few of 10,000.
 BANDS, IN_BAND = 8, 4
@@ -33,7 +32,7 @@ _NONE = np.uint64(2**64 - 1)
 
 
 def trimmed_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lines without outer white space that are long enough: (start, end, row, line number in the row)."""
+    """Lines that aren't blank, without outer white space: (start, end, row, line number in the row)."""
     starts, ends, rows = line_spans(data, offsets)
     numbers = np.arange(len(rows)) - np.searchsorted(rows, rows)
     solid = np.flatnonzero(~is_space(data))
@@ -43,12 +42,11 @@ def trimmed_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     last = np.searchsorted(solid, ends) - 1
     full = last >= first
     begin, end = solid[np.minimum(first, len(solid) - 1)], solid[np.maximum(last, 0)] + 1
-    long = full & (end - begin >= MIN_BYTES)
-    return begin[long], end[long], rows[long], numbers[long]
+    return begin[full], end[full], rows[full], numbers[full]
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of all lines and the line of each."""
+    """Hashes of all windows of all lines, none shorter than a window, and the line of each."""
     counts = ends - starts - WINDOW + 1
     owner = np.repeat(np.arange(len(starts)), counts)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)
@@ -77,14 +75,16 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends, rows, numbers = trimmed_lines(data, offsets)
             if not len(starts):
                 continue
-            bands = band_signatures(data, starts, ends).view(np.int64)
+            wide = ends - starts >= WINDOW
+            bands = band_signatures(data, starts[wide], ends[wide]).view(np.int64)
+            cuts = np.concatenate([[0], np.cumsum(wide * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(keys[low + rows]),
                     docs.take(pa.array(low + rows)),
                     pa.array(numbers.astype(np.int32)),
                     pa.array(span_hashes(data, starts, ends).view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.reshape(-1)),
+                    pa.ListArray.from_arrays(cuts, bands.reshape(-1)),
                 ],
                 ["key", "doc_id", "line", "id", "signatures"],
             )
@@ -155,9 +155,9 @@ def deduplicate_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame
 
     A line goes if a line before it, by doc_id and place, is equal or alike: at least ``percent`` of
     all their windows of eight bytes are common to both, letters in lower case, or a chain of such
-    lines leads there.  Adds lines_dropped; every row stays, even with all of its lines gone.  Blank
-    lines and lines under MIN_BYTES always stay, as does a null text.  Repeated rows (doc_id and text)
-    are treated as one and keep the same lines.
+    lines leads there.  Lines under eight bytes go only if they are equal.  Adds lines_dropped; every row
+    stays, even with all of its lines gone.  Blank lines always stay, as does a null text.  Repeated
+    rows (doc_id and text) are treated as one and keep the same lines.
     """
     added = keyed(documents).join(repeated_lines(documents, percent), "key", "left")
     lines = F.filter(F.split("row.text", "\n"), lambda line, number: ~F.array_contains("dropped", number))

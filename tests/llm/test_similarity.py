@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfline.llm import line_dedup, near_vectors, ngram_join
 from shelfline.llm.components import connected_components
 from shelfline.llm.groups import spanning_links
@@ -97,11 +98,25 @@ def test_lines(spark):
     ]
     found = {row.id: row for row in line_dedup.deduplicate_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert found[1].text == rows[0][1] and found[1].lines_dropped == 0
-    assert found[2].text == "short\nA line that only this document has, which is why it has to stay here"
+    assert found[2].text == "A line that only this document has, which is why it has to stay here"
     assert (found[3].text, found[3].lines_dropped) == ("", 2)
     assert [found[k].text for k in (4, 5, 6)] == [None, "", "x\n\ny"]
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [
+        (1, "Contents\nab\n\nA heading of some words", "k", 1),
+        (2, "ab\nabc\n\n contents", "k", 2),
+        (3, "A heading of some words.\nAnother heading\nab\nab", "k", 3),
+        (4, "Contents\nab\n\nA heading of some words", "k", 4),
+    ]
+    documents = spark.createDataFrame(rows, DOCS)
+    found = {row.id: row for row in line_dedup.deduplicate_lines(documents).collect()}
+    assert [found[k].text for k in (1, 2, 3, 4)] == [rows[0][1], "abc\n", "Another heading", ""]
+    assert [found[k].lines_dropped for k in (1, 2, 3, 4)] == [0, 2, 3, 3]
+    assert {row.id for row in corpus_pipeline.lines(spark, documents, "").collect()} == {1, 2, 3}
+
+
 def test_vectors_link_as_in_brute_force(spark):
     chance = np.random.default_rng(1)
     base = chance.standard_normal((60, 16))
