@@ -159,8 +159,9 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
     """Link documents whose sets of word 5-grams have 100 * intersection >= ``percent`` * union.
 
     Returns one row per row of ``documents`` (doc_id, text): key (see `keyed`), doc_id, n_shingles,
-    component_id (smallest doc_id reachable by links, its own included).  Null and empty texts link
-    with nothing.  Equal sets, and so repeated rows, are linked and compared with others only once.
+    component_id (smallest doc_id reachable by links, its own included), root (a number that only the
+    texts of one component share, whatever their doc_ids; null without words).  Null and empty texts
+    link with nothing.  Equal sets, and so repeated rows, are linked and compared with others only once.
     Sets are told apart by 64-bit hashes.  Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(frequent_items(documents))
@@ -208,21 +209,26 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
     )
     # Written before the join, so that Spark can split the sets of a large component.
     names = staged(first.groupBy("root").agg(F.min("doc_id").alias("component_id")), "ngram-names")
-    named = staged(first.join(names, "root").select("id", "component_id"), "ngram-components")
+    named = staged(first.join(names, "root").select("id", "root", "component_id"), "ngram-components")
     return sets.join(named, "id", "left").select(
-        "key", "doc_id", "n_shingles", F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "key",
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "root",
     )
 
 
 def one_per_component(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` without near duplicates: of each group the one with the smallest doc_id.
 
-    Of rows with that same doc_id one stays.  Documents without words are no duplicates of each other.
+    Of a group's rows with that same doc_id one stays, and one without a doc_id only if none has any.
+    Unlike texts all stay, even if they share a doc_id or have none.  Documents without words are no
+    duplicates of each other.
     """
     found = near_duplicate_documents(documents)
-    kept = found.where("n_shingles > 0").groupBy("component_id").agg(
-        F.min(F.struct(F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(False)), "key")).key.alias("key")
-    ).select("key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = found.where("n_shingles > 0").groupBy("root").agg(first.key.alias("key")).select("key")
     rows = keyed(documents)
     alike = rows.join(kept, "key", "left_semi").dropDuplicates(["key"])
     empty = rows.join(found.where("n_shingles = 0").select("key").distinct(), "key", "left_semi")

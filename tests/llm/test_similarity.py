@@ -74,6 +74,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((row.doc_id or 0) for row in kept.collect()) == [0, 2, 5]
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    rows = [(None, "a b c d e f", "k", 1), (None, "other words", "k", 2), (7, "one text", "k", 3), (7, "another text", "k", 4)]
+    rows += [(9, "a b c d e f", "k", 5), (None, "Another  text", "k", 6)]
+    kept = ngram_join.one_per_component(spark.createDataFrame(rows, DOCS))
+    assert sorted(row.id for row in kept.collect()) == [2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("common", [0.0, 0.5, 1.0])
 def test_similar_sets_share_a_signature(common):
     chance = np.random.default_rng(3)
