@@ -42,18 +42,25 @@ ENDS = {
 }
 HOLDERS = frozenset("td th li dd table body html article section main div blockquote".split())
 
-# Words in class, id and role that name parts around an article.
-CHROME = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|sidebar|side-?bar|footer|masthead|breadcrumbs?|toolbar|header|banner|pagination|"
-    r"related|recommended|share|sharing|social|subscribe|newsletter|signup|login|search|widget|toc|tags|copyright|legal)(?:$|[\s_-])",
-    re.I,
+# Names in class, id and role of parts around an article.
+CHROME = frozenset(
+    "nav navbar navigation menu sidebar footer masthead breadcrumb breadcrumbs toolbar header banner pagination related "
+    "recommended share sharing social subscribe newsletter signup login search widget toc tags copyright legal".split()
 )
-# Words that name parts which are never the article's own, wherever they stand.
-INSERT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|adsbygoogle|sponsor(?:ed)?|promo(?:tion)?|comments?|comment-?list|replies|reply|respond|"
-    r"disqus|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|disclaimer)(?:$|[\s_-])",
-    re.I,
+COMMENTS = frozenset("comment comments commentlist replies reply respond disqus".split())
+# Names of parts which are never the article's own, wherever they stand.
+INSERT = COMMENTS | frozenset(
+    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion cookie cookies consent gdpr "
+    "notice alert popup modal overlay disclaimer".split()
 )
+# Words that a part's name may have beside it: "site-footer" is a footer, but "has-sidebar" and "category-legal" name no part.
+BESIDE = frozenset(
+    "site page main global top bottom primary secondary mobile inner wrap wrapper container box bar block area section body list "
+    "item items link links button buttons form posts articles slot unit".split()
+)
+# With these words only the names of parts attached to an article count: "post-tags", but not "post-header" or "post-legal".
+OWNERS = frozenset("article post entry".split())
+ATTACHED = COMMENTS | frozenset("ad ads footer nav navigation pagination related share sharing social tags".split())
 
 
 class Block(NamedTuple):
@@ -70,18 +77,29 @@ class Element(NamedTuple):
     zone: str
 
 
+def _parts(attributes: str) -> frozenset[str]:
+    """The part names among an element's class, id and role; each counts only if it makes up a whole name."""
+    parts: set[str] = set()
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).lower().replace("side-bar", "sidebar").split():
+            words = {word for word in re.split("[_-]+", name) if word}
+            named = words & (CHROME | INSERT)
+            if words - named <= BESIDE or (words - named <= BESIDE | OWNERS and named <= ATTACHED):
+                parts |= named
+    return frozenset(parts)
+
+
 def _zone(tag: str, attributes: str, outer: str) -> str:
     """Where the inside of an element stands: plain, main, frame (menus, footers) or insert (adverts, comments)."""
     if outer == "insert" or tag in SKIPPED:
         return "insert"
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)) if attributes else ""
-    if names and tag not in ("html", "body"):
-        if INSERT.search(names):
-            return "insert"
-        if CHROME.search(names) and not (outer == "main" and tag == "header"):
-            return "frame"
+    parts = _parts(attributes) if attributes and tag not in ("html", "body") else frozenset()
     if tag in MAIN:
-        return "main"
+        return "insert" if parts & COMMENTS else "main"
+    if parts & INSERT:
+        return "insert"
+    if parts and not (outer == "main" and tag == "header"):
+        return "frame"
     if tag in FRAMES and not (outer == "main" and tag == "header"):
         return "frame"
     return outer

@@ -103,6 +103,20 @@ def test_page_text(spark):
     assert [(found[k].text, found[k].n_chars) for k in (2, 3, 4)] == [("", 0)] * 3
 
 
+def test_class_words_do_not_hide_an_article():
+    text = "<p>A first paragraph of the text, long enough to count.</p><p>And a second one, which is part of it too.</p>"
+    plain = html_text.main_text(f"<article>{text}</article>")
+    assert plain.count("\n") == 1
+    for opening in (
+        '<article class="post category-legal">', '<article class="legal notice">', '<main id="search">', '<div class="has-sidebar">',
+        '<div class="content-sidebar-wrap">', '<div class="post tag-ads no-comments">', '<div class="post-legal">',
+    ):
+        assert html_text.main_text(f"<nav><a href=/>Home</a></nav>{opening}{text}") == plain
+    for name in ("site-footer", "comment-list", "cookie_notice", "main-nav", "post-comments", "side-bar", "ad-slot"):
+        assert html_text.main_text(f'<article>{text}</article><div class="x {name}"><p>Something else</p></div>') == plain
+    assert html_text.main_text(f'<article>{text}</article><article class="comment"><p>Thank you for it</p></article>') == plain
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     chance = np.random.default_rng(2)
     for _ in range(40):
