@@ -22,9 +22,10 @@ from shelfline.llm.license_rules import RULES
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Every rule and phrase needs one of these in the text's lower case, across any punctuation.
+# Every rule and phrase needs one of these in the text's lower case.  They hold no blanks, as any
+# punctuation or line break may stand for one there.
 GATE = (
-    "licen", "spdx", "copyright", "domain", "reserved", "proprietary", "permission", "attribution", "cc", "bsd", " under",
+    "licen", "spdx", "copyright", "domain", "reserved", "proprietary", "permission", "attribution", "cc", "bsd", "under",
 )
 _ANY_PHRASE = rf"(?<= )(?:{'|'.join(PHRASES)})(?= )"
 

@@ -57,6 +57,7 @@ def test_license_notices(spark):
         (4, None, 4),
         (5, "word " * 30_000 + "apache license", 5),
         (6, "SPDX-License-Identifier: BSD-3-Clause", 6),
+        (7, "Distributed\nunder the GPL v3.", 7),
     ]
     found = {row.doc_id: row for row in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string, words int")).collect()}
     assert (found[1].n_words, found[1].n_base, found[1].first_word, found[1].labels, found[1].score) == (8, 1, 3, "mit", 1.0)
@@ -66,6 +67,7 @@ def test_license_notices(spark):
     assert found[4].n_words == 0
     assert (found[5].first_word, found[5].last_word) == (30_000, 30_000)
     assert found[6].labels == "bsd-3-clause"
+    assert (found[7].labels, found[7].score) == ("gpl-3.0", 1.0)
 
 
 def test_fingerprints_ignore_order_and_take_insertions():
