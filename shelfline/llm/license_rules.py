@@ -24,7 +24,7 @@ _GNU = r"(?:gnu )?"
 
 # label: (a word that every form of the name holds, pattern of the name, pattern of the short identifier)
 LICENSES = {
-    "mit": ("mit", r"(?:mit|expat) license", r"mit"),
+    "mit": ("mit", r"mit license", r"mit"),
     "mit-0": ("mit", r"mit no attribution(?: license)?", r"mit 0"),
     "x11": ("x11", r"x11 license", r"x11"),
     "isc": ("isc", r"isc license", r"isc"),
@@ -63,7 +63,7 @@ LICENSES = {
     "artistic-1.0": ("artistic", rf"artistic license {_V}1(?: 0)?", r"artistic 1 0"),
     "artistic-2.0": ("artistic", rf"artistic license {_V}2(?: 0)?", r"artistic 2 0"),
     "zlib": ("zlib", r"zlib(?: libpng)? license", r"zlib"),
-    "libpng-2.0": ("libpng", rf"(?:libpng|png reference library) license(?: {_V}2)?", r"libpng 2 0"),
+    "libpng-2.0": ("png", rf"(?:libpng|png reference library) license(?: {_V}2)?", r"libpng 2 0"),
     "unlicense": ("unlicense", r"(?:the )?unlicense", r"unlicense"),
     "wtfpl": ("what", r"do what the (?:fuck|f) you want to public license", r"wtfpl"),
     "psf-2.0": ("python", rf"python software foundation license(?: {_V}2)?", r"psf 2 0"),
@@ -90,6 +90,9 @@ LICENSES = {
     "pddl-1.0": ("public", r"(?:open data commons )?public domain dedication and license", r"pddl 1 0"),
 }
 
+# Other names of these licenses, which do not hold the word above: (label, word, pattern).
+OTHER_NAMES = (("mit", "expat", r"expat license"),)
+
 # Creative Commons: the parts of a license, as in its identifier and as words, and its versions.
 CREATIVE_COMMONS = {
     "by": r"attribution",
@@ -127,10 +130,12 @@ def _rules() -> list[Rule]:
     for label, (keyword, name, short) in licenses.items():
         found.append((label, keyword, _GRANT + f"(?:{name})", 1.0))
         found.append((label, fixed[label], _GRANT + f"(?:{short})", 1.0))
+    found.extend((label, keyword, _GRANT + f"(?:{name})", 1.0) for label, keyword, name in OTHER_NAMES)
     for label, (_, _, short) in licenses.items():
         found.append((label, "spdx", rf"spdx license identifier {short}(?: only| or later)?", 1.0))
     for label, (keyword, name, _) in licenses.items():
         found.append((label, keyword, name, 0.9))
+    found.extend((label, keyword, name, 0.9) for label, keyword, name in OTHER_NAMES)
     for parts in CREATIVE_COMMONS:
         for version in CREATIVE_COMMONS_VERSIONS:
             short = f"cc {parts.replace('-', ' ')} {version.replace('.', ' ')}"

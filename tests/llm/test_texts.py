@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
-from shelfline.llm import fingerprints, html_text, language_id, license_scan, quality
+from shelfline.llm import fingerprints, html_text, language_id, license_rules, license_scan, quality
 
 ENGLISH = "the cat and the dog went with their friends to that house where they would thing about nothing".split()
 GERMAN = "der hund und die katze gingen mit ihren freunden zu dem haus wo sie über nichts nachdenken würden".split()
@@ -58,6 +59,8 @@ def test_license_notices(spark):
         (5, "word " * 30_000 + "apache license", 5),
         (6, "SPDX-License-Identifier: BSD-3-Clause", 6),
         (7, "Distributed\nunder the GPL v3.", 7),
+        (8, "Licensed under the Expat License", 8),
+        (9, "See the PNG Reference Library License.", 9),
     ]
     found = {row.doc_id: row for row in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string, words int")).collect()}
     assert (found[1].n_words, found[1].n_base, found[1].first_word, found[1].labels, found[1].score) == (8, 1, 3, "mit", 1.0)
@@ -68,6 +71,40 @@ def test_license_notices(spark):
     assert (found[5].first_word, found[5].last_word) == (30_000, 30_000)
     assert found[6].labels == "bsd-3-clause"
     assert (found[7].labels, found[7].score) == ("gpl-3.0", 1.0)
+    assert (found[8].labels, found[8].score, found[9].labels) == ("mit", 1.0, "libpng-2.0")
+
+
+def forms(pattern):
+    """Every text that a rule's pattern matches, with one character for each class."""
+    def texts(parts):
+        found = [""]
+        for kind, value in parts:
+            match str(kind):
+                case "LITERAL":
+                    options = [chr(value)]
+                case "IN":
+                    options = [chr(value[0][1]) if str(value[0][0]) == "LITERAL" else "0"]
+                case "BRANCH":
+                    options = [text for branch in value[1] for text in texts(branch)]
+                case "SUBPATTERN":
+                    options = texts(value[3])
+                case "MAX_REPEAT":
+                    assert value[:2] == (0, 1)
+                    options = ["", *texts(value[2])]
+                case "ASSERT":
+                    options = [""]
+            found = [before + after for before in found for after in options]
+        return found
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_every_form_of_a_notice_holds_its_keyword_and_passes_the_gate():
+    assert set(forms("(?<= )a(?:b|c d)?(?= )")) == {"a", "ab", "ac d"}
+    assert not any(" " in word for word in license_scan.GATE)
+    for rule in license_rules.RULES:
+        for text in forms(rule.pattern):
+            assert rule.keyword in text and any(word in text for word in license_scan.GATE), (rule, text)
 
 
 def test_fingerprints_ignore_order_and_take_insertions():
