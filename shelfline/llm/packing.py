@@ -37,14 +37,15 @@ _encoders: dict[str, object] = {}
 def byte_level_encoder(tokenizer_file: str):
     """A tiktoken encoder for a byte-level BPE vocabulary in the JSON format of `tokenizers`.
 
-    It gives the same ids several times faster.  Special tokens in a text are ordinary text.
+    ``encode(text, allowed_special="all")`` gives the same ids several times faster; an added token of
+    the vocabulary, such as an end mark, has its single id where it stands in a text.
     """
     if tokenizer_file not in _encoders:
         import tiktoken
 
         with open(tokenizer_file, encoding="utf-8") as file:
             saved = json.load(file)
-        special = {token["content"] for token in saved.get("added_tokens", [])}
+        special = {token["content"]: token["id"] for token in saved.get("added_tokens", [])}
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [byte for byte in range(256) if byte not in shown]
         byte_of = {chr(byte): byte for byte in shown} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
@@ -53,7 +54,7 @@ def byte_level_encoder(tokenizer_file: str):
             for token, rank in saved["model"]["vocab"].items()
             if token not in special
         }
-        _encoders[tokenizer_file] = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        _encoders[tokenizer_file] = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     return _encoders[tokenizer_file]
 
 
@@ -69,7 +70,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = 1024,
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 first = len(ids) % length or length
                 for piece, start in enumerate([0, *range(first, len(ids), length)]):
                     own = ids[start : start + (length if piece else first)]

@@ -18,9 +18,15 @@ def test_ids_are_those_of_the_vocabulary_file():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    for text in ["", " It's  12 o'clock\n\n\tÄrger? 漢字 🙂", "<|endoftext|> a", "ab" * 3000, "\x00\u0085  x"]:
-        assert packing.byte_level_encoder(TOKENIZER).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["", " It's  12 o'clock\n\n\tÄrger? 漢字 🙂", "<|endoftext|> a", "ab" * 3000, "\x00\u0085  x"]
+    texts += ["one  <|endoftext|>  two<|endoftext|><|endoftext|>", "<|endoftext|", "a <|endoftext|>\n"]
+    for text in texts:
+        assert packing.byte_level_encoder(TOKENIZER).encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_added_tokens_in_a_text_are_single_ids(spark):
+    found = packing.token_pieces(spark.createDataFrame([(1, "<|endoftext|>")], "doc_id bigint, text string"), TOKENIZER).first()
+    assert (found.length, found.ids_crc32) == (2, zlib.crc32(np.array([50256, 2], "<u4").tobytes()))
 
 
 def test_pieces_round_trip_and_fill_sequences_without_gaps(spark):
