@@ -6,7 +6,7 @@ all bits of some table are compared by their original values, so no link below t
 
 The bits of a table grow with the logarithm of the number of vectors, which keeps its buckets small.
 The number of tables follows from how often vectors at the threshold share a bucket, measured on
-pairs made from the sample.
+pairs made from the sample, which differ in the directions in which the sample varies.
 """
 
 from __future__ import annotations
@@ -47,7 +47,10 @@ class HammingTables:
     def __init__(self, sample: np.ndarray, rows: int, threshold: float, recall: float = RECALL) -> None:
         bits = min(max(round(math.log2(max(rows, 1) / BUCKET)), 4), sample.shape[1], 30)
         chance = np.random.default_rng(11)
-        noise = chance.standard_normal(sample.shape)
+        # Vectors differ most where they vary most, and codes see only those directions.  A little even
+        # noise is left for samples that vary in too few of them.
+        spread, directions = np.linalg.eigh(sample.T @ sample / len(sample))
+        noise = chance.standard_normal(sample.shape) * np.sqrt(np.maximum(spread, 0) + 1e-6) @ directions.T
         noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
         noise /= np.linalg.norm(noise, axis=1, keepdims=True)
         near = threshold * sample + math.sqrt(1 - threshold**2) * noise

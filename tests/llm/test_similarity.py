@@ -141,6 +141,17 @@ def test_vectors_link_as_in_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].component_id == k and found[k].kept for k, _ in odd)
 
 
+def test_tables_find_pairs_of_long_uneven_vectors():
+    chance = np.random.default_rng(4)
+    scale = np.arange(1, 385) ** -0.5
+    base = chance.standard_normal((3000, 384)) * scale
+    vectors = np.vstack([base, base + 0.47 * chance.standard_normal(base.shape) * scale])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    buckets = near_vectors.HammingTables(vectors[::3], 200_000, 0.9).buckets(vectors)
+    one, other = np.nonzero(np.triu(vectors[:500] @ vectors.T >= 0.9, 1))
+    assert len(one) > 200 and (buckets[one] == buckets[other]).any(axis=1).mean() >= near_vectors.RECALL
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {row.node: row.root for row in connected_components(spark.createDataFrame(edges, "node bigint, near bigint")).collect()}
