@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.llm import (
     fingerprints,
     html_text,
+    importance,
     language_id,
     license_scan,
     line_dedup,
@@ -70,3 +71,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     return quality_model.document_quality(documents, labels)
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    documents, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return importance.draw_like_target(documents, benchmark)
