@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.llm import (
+    byte_pairs,
     fingerprints,
     html_text,
     importance,
@@ -22,6 +24,7 @@ from shelfline.llm import quality as quality_model
 from shelfline.llm.tables import read_corpus_table
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_file() -> str:
@@ -76,3 +79,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     return importance.draw_like_target(documents, benchmark)
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids, and of the bytes that they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    found = byte_pairs.decode_ids(byte_pairs.encode_texts(documents, ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
