@@ -32,7 +32,7 @@ LONG_WORD = 256
 # The literal map's buckets; more than there are ids, so that no bucket holds two pairs with one left id.
 BUCKETS = 1 << 16
 # Rows are handed on in batches of about this many tokens.
-BATCH_TOKENS = 1 << 20
+BATCH_TOKENS = 1 << 18
 
 
 class Vocabulary:
@@ -112,6 +112,13 @@ def merged_by_heap(ids: list[int], merges: dict[tuple[int, int], int]) -> list[i
     return [found for found in ids if found >= 0]
 
 
+class Places(dict):
+    """Places of words; a word without one has -1."""
+
+    def __missing__(self, word: str) -> int:
+        return -1
+
+
 class Lists(NamedTuple):
     """Many lists of ids in one array."""
 
@@ -131,7 +138,7 @@ def lists_of(column: pa.ListArray) -> Lists:
     return Lists(offsets[:-1] - offsets[0], np.diff(offsets), column.flatten().to_numpy())
 
 
-def common_words(documents: DataFrame, vocabulary: Vocabulary, most: int = COMMON_WORDS) -> tuple[dict[str, int], Lists]:
+def common_words(documents: DataFrame, vocabulary: Vocabulary, most: int = COMMON_WORDS) -> tuple[Places, Lists]:
     """The most common words of the documents' texts with their places in a list of their ids."""
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +149,10 @@ def common_words(documents: DataFrame, vocabulary: Vocabulary, most: int = COMMO
 
     words = F.explode(F.regexp_extract_all("text", F.lit("(?U)" + WORDS), F.lit(0))).alias("word")
     counts = documents.select(words).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    found = counts.select("word").mapInArrow(start, "word string, ids array<int>").select("word", vocabulary.merged(F.col("ids")).alias("ids")).toArrow()
+    # Dealt out again, as the most common ones have come together in one task.
+    found = counts.select("word").repartition("word").mapInArrow(start, "word string, ids array<int>").select("word", vocabulary.merged(F.col("ids")).alias("ids")).toArrow()
     known = found.column("word").to_pylist()
-    return dict(zip(known, range(len(known)), strict=True)), lists_of(pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found.column("ids").chunks]))
+    return Places(zip(known, range(len(known)), strict=True)), lists_of(pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found.column("ids").chunks]))
 
 
 def encode_texts(documents: DataFrame, rank_file: str, common: int = COMMON_WORDS) -> DataFrame:
@@ -167,7 +175,7 @@ def encode_texts(documents: DataFrame, rank_file: str, common: int = COMMON_WORD
             texts, low, ids, rest, tokens = batch.column("text"), 0, [], [], 0
             for row, text in enumerate(texts):
                 words = cut.findall(text.as_py() or "")
-                places = np.fromiter((known.get(word, -1) for word in words), np.int64, len(words))
+                places = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
                 others = np.flatnonzero(places < 0)
                 own: dict[str, int] = {}
                 marks = [-1 - own.setdefault(words[at], len(own)) for at in others.tolist()]
@@ -216,7 +224,11 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     Null ids give null.  An id that the file doesn't have is an error.
     """
-    pieces = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in Vocabulary(rank_file).ranks.items()})
+    ranks = Vocabulary(rank_file).ranks
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    pieces = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = pieces.value.__getitem__
