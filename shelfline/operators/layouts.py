@@ -429,7 +429,7 @@ def spec_page_records(fields: DataFrame) -> DataFrame:
     return fields.filter("has_card").select("capture_id", F.lit(0).alias("pos"), *RUN, item.alias("item"))
 
 
-def page_category(pages: DataFrame) -> DataFrame:
+def own_category() -> Column:
     """A listing's category: last breadcrumb, page heading, title before ' -', or URL segment.
 
     The first that exists wins and is cleaned afterwards, so a blank breadcrumb still wins.
@@ -451,7 +451,12 @@ def page_category(pages: DataFrame) -> DataFrame:
         .when(_nonempty(segment), titled)
         .otherwise(F.lit(""))
     )
-    return pages.select("capture_id", *RUN, "final_url", clean_text(category).alias("category"))
+    return clean_text(category)
+
+
+def page_category(pages: DataFrame) -> DataFrame:
+    """Each page with its own category."""
+    return pages.select("capture_id", *RUN, "final_url", own_category().alias("category"))
 
 
 # --- variant_page: colour pages with tier prices --------------------------------------------
@@ -592,7 +597,7 @@ def _link(e: Column, role: str, anchor: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), H.attr(e, "href").alias("href"), anchor.alias("anchor"))
 
 
-def _next_after_active(nodes: Column) -> Column:
+def next_after_active(nodes: Column) -> Column:
     """The first link in the list item that follows the active one."""
     active = H.first(H.elements(nodes, H.both(H.tag_is("li"), H.class_is("uk-active"))))
     following = H.first(F.filter(H.next_element_siblings(nodes, active), lambda s: s["tag"] == "li"))
@@ -643,7 +648,7 @@ def layout_links(layout: str) -> Column:
             lambda n: a_href(n) & F.exists(buttons, lambda b: (n["pos"] >= b["pos"]) & (n["pos"] <= b["end_pos"])),
         )
         prods = _links_in(H.class_is("sz-cards-bottom sz-cards-bottom-new"))
-        nxt = _next_after_active(_nodes())
+        nxt = next_after_active(_nodes())
         colours = H.elements(_nodes(), H.both(H.has_class("desc-color-element"), H.has_attr("href")))
         return F.concat(
             F.transform(cats, lambda e: _link(e, "category", clean_text(_anchor(e)))),
