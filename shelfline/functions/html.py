@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import clean_text
+
 Pred = Callable[[Column], Column]
 
 
@@ -168,6 +170,18 @@ def next_element_siblings(nodes: Column, el: Column) -> Column:
     return F.filter(after, lambda n: is_element(n) & (n["parent_pos"] == el["parent_pos"]))
 
 
+def says(words: str, nodes: Column | None = None) -> Pred:
+    """All text inside the element, white space tidied, is ``words``.  ``nodes`` defaults to the page's column."""
+    return lambda n: clean_text(F.array_join(all_texts(F.col("nodes") if nodes is None else nodes, n), " ")) == words
+
+
+def rebased(nodes: Column, el: Column) -> Column:
+    """``el`` and its descendants as a node array of their own, with ``el`` at position 0."""
+    own = F.slice(nodes, el["pos"] + 1, el["end_pos"] - el["pos"] + 1)
+    places = ("pos", "end_pos", "parent_pos")
+    return F.transform(own, lambda n: F.struct(*[(n[p] - el["pos"]).alias(p) for p in places], *[n[c].alias(c) for c in ("tag", "attrs", "text")]))
+
+
 def attr_of(el: Column, name: str) -> Column:
     return attr(el, name)
 

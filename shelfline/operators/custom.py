@@ -30,7 +30,8 @@ class FieldRule:
     """One column taken from a page.
 
     ``match`` selects elements; ``scope`` (optional) keeps only those inside a matching element;
-    ``attr`` reads that attribute instead of the element's direct text; ``all`` returns every
+    ``beside`` (optional) describes a label, and the rule takes the first matching sibling after each
+    label, such as the table cell next to "Weight"; ``attr`` reads that attribute instead of the element's direct text; ``all`` returns every
     value in document order instead of the first.
     """
 
@@ -39,12 +40,20 @@ class FieldRule:
     attr: str | None = None
     all: bool = False
     scope: H.Pred | None = None
+    beside: H.Pred | None = None
 
 
 def rule_column(rule: FieldRule) -> Column:
-    els = H.elements(_nodes(), rule.match)
-    if rule.scope is not None:
-        els = H.within_any(_nodes(), H.elements(_nodes(), rule.scope), rule.match)
+    def found(match: H.Pred) -> Column:
+        if rule.scope is None:
+            return H.elements(_nodes(), match)
+        return H.within_any(_nodes(), H.elements(_nodes(), rule.scope), match)
+
+    if rule.beside is None:
+        els = found(rule.match)
+    else:
+        after = F.transform(found(rule.beside), lambda label: H.first(H.elements(H.next_element_siblings(_nodes(), label), rule.match)))
+        els = F.filter(after, lambda e: e.isNotNull())
     if rule.attr is not None:
         values = F.transform(F.filter(els, H.has_attr(rule.attr)), lambda e: H.attr(e, rule.attr))
     else:
@@ -59,7 +68,11 @@ def extract_fields(pages: DataFrame, rules: list[FieldRule], keys: list[str]) ->
 
 @dataclass(frozen=True)
 class LayoutRules:
-    """Field rules of a supplier layout: one item per page, one warehouse entry.
+    """Field rules of a supplier layout, with one warehouse entry for each item.
+
+    ``item`` marks the elements that hold one item each; the other rules then see only that element and
+    what is in it.  Without it a page is one item.  ``category`` replaces the page's own category, and
+    ``extra`` rules add fields of the item under their names, such as weight or length.
 
     ``price`` and ``quantity`` rules read free text, converted with the usual price and digit
     rules; a missing unit falls back to the piece unit, a missing warehouse to ``default_stock``.
@@ -74,10 +87,23 @@ class LayoutRules:
     default_stock: str = "Основной"  # main warehouse
     currency: str = "RUB"
     extra: list[FieldRule] = field(default_factory=list)
+    item: H.Pred | None = None
+    category: FieldRule | None = None
 
 
 def custom_layout_records(pages: DataFrame, rules: LayoutRules) -> DataFrame:
-    """Raw item records (JSON text) of a rule-described layout, one per page."""
+    """Raw item records (JSON text) of a rule-described layout, in page order.
+
+    ``pages`` carries ``nodes`` and may carry ``category``.  Fields without a value are null.
+    """
+    own = F.col("category") if "category" in pages.columns else F.lit("")
+    pages = pages.select("capture_id", "source", "run_id", "final_url", own.alias("category"), "nodes")
+    if rules.item is None:
+        pages = pages.withColumn("pos", F.lit(0))
+    else:
+        found = pages.select("*", F.posexplode(H.elements(_nodes(), rules.item)).alias("pos", "_item"))
+        pages = found.withColumn("nodes", H.rebased(_nodes(), F.col("_item"))).drop("_item")
+    category = clean_text(rule_column(rules.category)) if rules.category else F.col("category")
     unit = clean_text(rule_column(rules.unit)) if rules.unit else F.lit("")
     qty = extract_quantity(rule_column(rules.quantity)) if rules.quantity else F.lit(0).cast("bigint")
     stock = clean_text(rule_column(rules.stock)) if rules.stock else F.lit("")
@@ -87,17 +113,18 @@ def custom_layout_records(pages: DataFrame, rules: LayoutRules) -> DataFrame:
         extract_price(rule_column(rules.price)).alias("price"),
     )
     item = F.struct(
-        F.coalesce(F.col("category"), F.lit("")).alias("category"),
+        F.coalesce(category, F.lit("")).alias("category"),
         clean_text(rule_column(rules.code)).alias("product_code"),
         clean_text(rule_column(rules.name)).alias("name"),
         F.array(entry).alias("stocks"),
         F.when(unit == "", F.lit("шт")).otherwise(unit).alias("unit"),
         F.lit(rules.currency).alias("currency"),
         F.col("final_url").alias("url"),
+        *[rule_column(rule).alias(rule.name) for rule in rules.extra],
     )
     return pages.select(
         "capture_id",
-        F.lit(0).alias("pos"),
+        F.col("pos").cast("int").alias("pos"),
         "source",
         "run_id",
         F.to_json(item, {"ignoreNullFields": "false"}).alias("item"),

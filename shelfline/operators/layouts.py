@@ -379,7 +379,7 @@ def spec_page_fields(pages: DataFrame) -> DataFrame:
                 tds,
                 lambda td: F.exists(
                     H.children(_nodes(), td, H.tag_is("strong")),
-                    lambda s: F.exists(H.texts(_nodes(), s), lambda t: t == label),
+                    lambda s: F.coalesce(H.text(_nodes(), s) == label, F.lit(False)),
                 ),
             )
         )

@@ -13,6 +13,7 @@ from shelfline.operators.captures import distinct_pages, usable
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.validate import RAW_LINEAGE, accepted
 from shelfline.plans import items as items_plan
+from shelfline.plans import links as links_plan
 from shelfline.plans import pages as pages_plan
 from shelfline.session import fresh_dir
 from shelfline.sinks.tables import stage
@@ -55,7 +56,6 @@ def extract_fields(spark: SparkSession, root: str) -> DataFrame:
 def custom_layout_items(spark: SparkSession, root: str) -> DataFrame:
     """Items of a layout described only by field rules, validated like the built-in layouts."""
     pages = Y.html_pages(read_table(spark, root, "captures"), read_sources(spark, root), "script_stock")
-    pages = pages.withColumn("category", F.lit(None).cast("string"))
     records = C.custom_layout_records(pages, CARD_RULES)
     checked, _ = pages_plan._validated(spark, records, "custom_layout_items")
     return accepted(checked, pages_plan.LINEAGE)
@@ -97,8 +97,15 @@ def apply_stages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, root: str) -> DataFrame:
-    """Category, subcategory, product, next-page and colour links of every captured HTML page."""
-    return Y.page_links(_html_pages(spark, root))
+    """Category, subcategory, product, next-page and colour links of every captured HTML page.
+
+    A category or subcategory link names its own category, any other has that of its page, which is
+    empty if no link led there.
+    """
+    found = Y.page_links(_html_pages(spark, root))
+    context = links_plan.attach_context(spark, root).select("capture_id", F.col("category").alias("_page"))
+    named = F.when(F.col("role").isin("category", "subcategory"), clean_text(F.col("anchor"))).otherwise(F.col("_page"))
+    return found.join(context, "capture_id", "left").withColumn("category", F.coalesce(named, F.lit(""))).drop("_page")
 
 
 def category_links(spark: SparkSession, root: str) -> DataFrame:

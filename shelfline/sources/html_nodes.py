@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -66,6 +68,8 @@ IMPLIED_END = {
     "tr": {"tr", "tbody", "thead", "tfoot"},
     "p": CLOSES_P,
 }
+# For each start tag the elements that it closes.
+CLOSED_BY = {tag: [name for name, ends in IMPLIED_END.items() if tag in ends] for tag in set().union(*IMPLIED_END.values())}
 # Tags that place rows and cells see no further than their own table; all others stop at a cell or
 # list too, for start tags, and at a cell for end tags.
 TABLE_PARTS = {"table", "tr", "td", "th", "tbody", "thead", "tfoot"}
@@ -84,28 +88,30 @@ class _TreeBuilder(HTMLParser):
             {"pos": 0, "end_pos": 0, "parent_pos": None, "tag": "#document", "attrs": [], "text": None}
         ]
         self.stack: list[int] = [0]
+        # Depths of the open elements of each tag, so that a deeply nested page isn't searched at every tag.
+        self.open: defaultdict[str, list[int]] = defaultdict(list)
         self.apart = False
 
-    def _close_top(self) -> None:
-        pos = self.stack.pop()
-        self.nodes[pos]["end_pos"] = len(self.nodes) - 1
-
-    def _tag(self, depth: int) -> str:
-        return self.nodes[self.stack[depth]]["tag"]
-
     def _close_to(self, depth: int) -> None:
         while len(self.stack) > depth:
-            self._close_top()
+            node = self.nodes[self.stack.pop()]
+            node["end_pos"] = len(self.nodes) - 1
+            if self.stack:
+                self.open[node["tag"]].pop()
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """Depth of the innermost open element of these tags, else 0."""
+        return max((self.open[tag][-1] for tag in tags if self.open[tag]), default=0)
 
     def _close_implied(self, tag: str) -> None:
+        closed = CLOSED_BY.get(tag)
+        if not closed:
+            return
         limits = {"table"} if tag in TABLE_PARTS - {"table"} else CELLS | LISTS
-        depth = len(self.stack) - 1
-        while depth > 0:
-            if tag in IMPLIED_END.get(self._tag(depth), ()):
-                self._close_to(depth)
-            elif self._tag(depth) in limits:
-                break
-            depth -= 1
+        limit = self._innermost(limits.difference(closed))
+        within = [depths[at] for depths in map(self.open.__getitem__, closed) if (at := bisect_right(depths, limit)) < len(depths)]
+        if within:
+            self._close_to(min(within))
 
     def _add(self, tag: str | None, attrs, text: str | None) -> int:
         pos = len(self.nodes)
@@ -129,6 +135,7 @@ class _TreeBuilder(HTMLParser):
         self._close_implied(tag)
         pos = self._add(tag, attrs, None)
         if tag not in VOID:
+            self.open[tag].append(len(self.stack))
             self.stack.append(pos)
 
     def handle_startendtag(self, tag, attrs):
@@ -137,12 +144,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         limits = {"table"} if tag in TABLE_PARTS else CELLS
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self._tag(depth) == tag:
-                self._close_to(depth)
-                break
-            if self._tag(depth) in limits:
-                break
+        if self.open[tag] and self.open[tag][-1] > self._innermost(limits - {tag}):
+            self._close_to(self.open[tag][-1])
 
     def handle_data(self, data):
         last = self.nodes[-1]
