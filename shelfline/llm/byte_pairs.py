@@ -138,6 +138,16 @@ def lists_of(column: pa.ListArray) -> Lists:
     return Lists(offsets[:-1] - offsets[0], np.diff(offsets), column.flatten().to_numpy())
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about BATCH_TOKENS ids, or one row."""
+    for batch in batches:
+        offsets, low = batch.column("ids").offsets.to_numpy(), 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BATCH_TOKENS, "right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def common_words(documents: DataFrame, vocabulary: Vocabulary, most: int = COMMON_WORDS) -> tuple[Places, Lists]:
     """The most common words of the documents' texts with their places in a list of their ids."""
 
@@ -200,7 +210,7 @@ def encode_texts(documents: DataFrame, rank_file: str, common: int = COMMON_WORD
                     low, ids, rest, tokens = row + 1, [], [], 0
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for ids, rest in zip(batch.column("ids"), batch.column("rest"), strict=True):
                 found = ids.values.to_numpy()
@@ -232,7 +242,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = pieces.value.__getitem__
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [b"".join(map(piece, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
