@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # How vocabularies of this kind cut a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # At most so many words are merged ahead and sent to all tasks, about 150 bytes each.
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 3 << 18
 # A longer word is merged with a heap, as the fold's time grows with the square of its length.
 LONG_WORD = 256
 # The literal map's buckets; more than there are ids, so that no bucket holds two pairs with one left id.
@@ -148,8 +148,8 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low = high
 
 
-def common_words(documents: DataFrame, vocabulary: Vocabulary, most: int = COMMON_WORDS) -> tuple[Places, Lists]:
-    """The most common words of the documents' texts with their places in a list of their ids."""
+def common_words(documents: DataFrame, vocabulary: Vocabulary, most: int = COMMON_WORDS) -> tuple[pa.Array, Lists]:
+    """The most common words of the documents' texts and, in the same order, their ids."""
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,8 +161,9 @@ def common_words(documents: DataFrame, vocabulary: Vocabulary, most: int = COMMO
     counts = documents.select(words).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
     # Dealt out again, as the most common ones have come together in one task.
     found = counts.select("word").repartition("word").mapInArrow(start, "word string, ids array<int>").select("word", vocabulary.merged(F.col("ids")).alias("ids")).toArrow()
-    known = found.column("word").to_pylist()
-    return Places(zip(known, range(len(known)), strict=True)), lists_of(pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found.column("ids").chunks]))
+    found = found.combine_chunks()
+    words, ids = (pa.concat_arrays([pa.array([], kind), *found.column(name).chunks]) for name, kind in (("word", pa.string()), ("ids", pa.list_(pa.int32()))))
+    return words, lists_of(ids)
 
 
 def encode_texts(documents: DataFrame, rank_file: str, common: int = COMMON_WORDS) -> DataFrame:
@@ -172,14 +173,16 @@ def encode_texts(documents: DataFrame, rank_file: str, common: int = COMMON_WORD
     rows stay, and an empty table stays empty.
     """
     vocabulary = Vocabulary(rank_file)
-    shared = documents.sparkSession.sparkContext.broadcast((*common_words(documents, vocabulary, common), vocabulary))
+    # Sent as arrays: a task makes its own dictionary of them in less memory than it takes to read one.
+    shared = documents.sparkSession.sparkContext.broadcast((*common_words(documents, vocabulary, common), Vocabulary(rank_file)))
     kept = documents.drop("text")
     names = kept.columns
     array = F.array().cast("array<int>")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of common words; -1, -2, ... stand for the document's other words, whose first ids are in ``rest``."""
-        known, lists, own_vocabulary = shared.value
+        common_ones, lists, own_vocabulary = shared.value
+        known = Places(zip(common_ones.to_pylist(), range(len(common_ones)), strict=True))
         cut = regex.compile(WORDS)
         for batch in batches:
             texts, low, ids, rest, tokens = batch.column("text"), 0, [], [], 0
@@ -191,13 +194,13 @@ def encode_texts(documents: DataFrame, rank_file: str, common: int = COMMON_WORD
                 marks = [-1 - own.setdefault(words[at], len(own)) for at in others.tolist()]
                 if len(others):
                     sizes = np.ones(len(words), np.int64)
-                    common_ones = places >= 0
-                    sizes[common_ones] = lists.sizes[places[common_ones]]
+                    ahead = places >= 0
+                    sizes[ahead] = lists.sizes[places[ahead]]
                     found = np.empty(sizes.sum(), np.int32)
                     holes = (np.cumsum(sizes) - sizes)[others]
                     filled = np.ones(len(found), bool)
                     filled[holes] = False
-                    found[holes], found[filled] = marks, lists.joined(places[common_ones])
+                    found[holes], found[filled] = marks, lists.joined(places[ahead])
                 else:
                     found = lists.joined(places)
                 ids.append(found)
