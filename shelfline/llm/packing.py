@@ -58,6 +58,19 @@ def byte_level_encoder(tokenizer_file: str):
     return _encoders[tokenizer_file]
 
 
+def token_ids(text: str, tokenizer_file: str) -> list[int]:
+    """The ids of `tokenizers` without special tokens added at the ends.
+
+    The faster encoder gives up on runs of about a million blanks; such a text goes to `tokenizers` itself.
+    """
+    try:
+        return byte_level_encoder(tokenizer_file).encode(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenize ``documents`` (doc_id, text) and cut those longer than ``length``.
 
@@ -66,11 +79,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = 1024,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_file)
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", tokenizer_file), end_id], "<u4")
                 first = len(ids) % length or length
                 for piece, start in enumerate([0, *range(first, len(ids), length)]):
                     own = ids[start : start + (length if piece else first)]

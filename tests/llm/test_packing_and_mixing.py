@@ -24,6 +24,12 @@ def test_ids_are_those_of_the_vocabulary_file():
         assert packing.byte_level_encoder(TOKENIZER).encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_run_of_blanks_of_any_length_has_ids():
+    text = "a" + " " * 1_500_000 + "\n b"
+    ids = packing.token_ids(text, TOKENIZER)
+    assert packing.byte_level_encoder(TOKENIZER).decode(ids) == text
+
+
 def test_added_tokens_in_a_text_are_single_ids(spark):
     found = packing.token_pieces(spark.createDataFrame([(1, "<|endoftext|>")], "doc_id bigint, text string"), TOKENIZER).first()
     assert (found.length, found.ids_crc32) == (2, zlib.crc32(np.array([50256, 2], "<u4").tobytes()))
