@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -54,3 +54,36 @@ def supplier_price_comparison(lines: DataFrame) -> DataFrame:
             F.col("high.source").alias("high_source"),
         )
     )
+
+
+def price_changes(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each variant's price in a run beside that in the source's run before it.
+
+    ``items``: source, run_id, product_code, name, stocks.  ``runs``: source, run_id, one row per run, in
+    order of ``run_id``; the first has none to compare with.  A variant is a product_code and name, and its
+    price the lowest above 0 of all its stocks in the run.  ``status`` is new or gone if only one of the two
+    runs has the variant, unknown if a price is missing, else up, down or same.
+    """
+    stock = F.explode_outer(F.transform("stocks", lambda s: F.when(s["price"] > 0, s["price"])))
+    variant = ["product_code", "name"]
+    priced = items.select("source", "run_id", *variant, stock.alias("price")).groupBy("source", "run_id", *variant).agg(F.min("price").alias("price"))
+    before = F.lag("run_id").over(Window.partitionBy("source").orderBy("run_id"))
+    pairs = runs.withColumn("_before", before).filter("_before is not null")
+    # A run's variants stand once under the run itself, once under the next.
+    new = priced.join(F.broadcast(pairs.drop("_before")), ["source", "run_id"]).withColumn("_new", F.lit(True))
+    old = priced.withColumnRenamed("run_id", "_before").join(F.broadcast(pairs), ["source", "_before"]).drop("_before").withColumn("_new", F.lit(False))
+    both = new.unionByName(old).groupBy("source", "run_id", *variant).agg(
+        F.max(F.when(~F.col("_new"), F.col("price"))).alias("old_price"),
+        F.max(F.when(F.col("_new"), F.col("price"))).alias("new_price"),
+        F.bool_and("_new").alias("_only_new"),
+        F.bool_or("_new").alias("_in_new"),
+    )
+    status = (
+        F.when(F.col("_only_new"), "new")
+        .when(~F.col("_in_new"), "gone")
+        .when(F.col("old_price").isNull() | F.col("new_price").isNull(), "unknown")
+        .when(F.col("new_price") > F.col("old_price"), "up")
+        .when(F.col("new_price") < F.col("old_price"), "down")
+        .otherwise("same")
+    )
+    return both.select("source", "run_id", *variant, "old_price", "new_price", status.alias("status"))

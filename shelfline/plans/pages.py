@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfline.operators import api as A
 from shelfline.operators import layouts as Y
+from shelfline.operators import prices
 from shelfline.operators import properties as P
+from shelfline.operators.links import sources_of_layout
 from shelfline.operators.validate import CATALOG_FIELDS, accepted, check_items, rejected
 from shelfline.plans import api as api_plan
 from shelfline.plans import links as links_plan
@@ -58,8 +60,8 @@ def script_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _joined_offers(spark: SparkSession, root: str) -> DataFrame:
-    captures = read_table(spark, root, "captures")
+def _joined_offers(spark: SparkSession, root: str, table: str = "captures") -> DataFrame:
+    captures = read_table(spark, root, table)
     sources = read_sources(spark, root)
     ids = Y.script_ids(Y.html_pages(captures, sources, "offer_feed")).drop("nodes")
     return Y.join_offers(ids, Y.offer_lists(captures, sources), sources)
@@ -94,10 +96,10 @@ def merge_warehouses(spark: SparkSession, root: str) -> DataFrame:
     return Y.merged_warehouses(variants)
 
 
-def offer_feed_records(spark: SparkSession, root: str, context: DataFrame) -> DataFrame:
-    captures = read_table(spark, root, "captures")
+def offer_feed_records(spark: SparkSession, root: str, context: DataFrame, table: str = "captures") -> DataFrame:
+    captures = read_table(spark, root, table)
     sources = read_sources(spark, root)
-    matched = _with_context(_joined_offers(spark, root).filter("ok"), context)
+    matched = _with_context(_joined_offers(spark, root, table).filter("ok"), context)
     recs = Y.offer_feed_records(matched, Y.offer_variants(captures, sources))
     return recs.withColumnRenamed("variant_pos", "pos")
 
@@ -110,6 +112,16 @@ def offer_feed_items(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def offer_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rises and falls in price, new and vanished variants of the offer-feed site from crawl to crawl."""
+    # Prices need no categories, so no page has a context.
+    no_context = spark.createDataFrame([], "capture_id bigint, category string")
+    checked, _ = _validated(spark, offer_feed_records(spark, root, no_context, "crawl_pages"), "offer_price_changes")
+    crawl = read_table(spark, root, "crawl_pages").select(*RUN).distinct()
+    runs = crawl.join(sources_of_layout(read_sources(spark, root), "offer_feed"), "source", "left_semi")
+    return prices.price_changes(accepted(checked, LINEAGE), runs).drop("source")
+
+
 # --- price_table --------------------------------------------------------------------------
 
 
