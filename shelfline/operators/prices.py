@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfline.functions.text import clean_text
+from shelfline.operators.joins import broadcast_if_small
 
 PRODUCT = ["product", "unit", "currency"]
 
@@ -87,3 +88,39 @@ def price_changes(items: DataFrame, runs: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return both.select("source", "run_id", *variant, "old_price", "new_price", status.alias("status"))
+
+
+def supplier_price_index(items: DataFrame) -> DataFrame:
+    """How far each supplier's prices have moved from run to run, 100 in its first run.
+
+    ``items``: source, run_id, name, stocks, unit (text), currency.  A product's price in a run is its lowest
+    stock price above 0.  ``change`` is the geometric mean of new to old price over the ``matched`` products,
+    those priced both in the run and in the source's run before it.  Without any it is null, and the index stays.
+    """
+    lowest = F.array_min(F.filter(F.transform("stocks", lambda s: s["price"]), lambda price: price > 0))
+    spelled = items.groupBy("source", "run_id", "name", "unit", "currency").agg(F.min(lowest).alias("price"))
+    by_run = Window.partitionBy("source").orderBy("run_id")
+    runs = spelled.select("source", "run_id").distinct().withColumn("_next", F.lead("run_id").over(by_run))
+    named = spelled.filter("price is not null").withColumns(
+        {"product": same_text(F.col("name")), "unit": same_text(F.col("unit"))}
+    )
+    priced = named.filter(F.col("product") != "").groupBy("source", "run_id", *PRODUCT).agg(F.min("price").alias("price"))
+    # A run's prices stand once under the run itself, once under the next.
+    own = F.struct("run_id", F.lit(True).alias("new"))
+    following = F.struct(F.col("_next").alias("run_id"), F.lit(False).alias("new"))
+    both = priced.join(broadcast_if_small(runs), ["source", "run_id"]).select(
+        "source", *PRODUCT, "price", F.explode(F.array(own, following)).alias("_at")
+    )
+    pairs = both.filter("_at.run_id is not null").groupBy("source", F.col("_at.run_id").alias("run_id"), *PRODUCT).agg(
+        F.max(F.when(F.col("_at.new"), F.col("price"))).alias("new"), F.max(F.when(~F.col("_at.new"), F.col("price"))).alias("old")
+    )
+    moved = pairs.filter("new is not null and old is not null").groupBy("source", "run_id").agg(
+        F.count("*").alias("matched"), F.avg(F.log("new") - F.log("old")).alias("_step")
+    )
+    return runs.join(moved, ["source", "run_id"], "left").select(
+        "source",
+        "run_id",
+        F.coalesce("matched", F.lit(0)).alias("matched"),
+        F.exp("_step").alias("change"),
+        (100 * F.exp(F.coalesce(F.sum("_step").over(by_run), F.lit(0.0)))).alias("price_index"),
+    )

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import prices, reports
+from shelfline.operators import coverage, prices, reports
 from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.validate import (
     CATALOG_FIELDS,
@@ -147,3 +147,13 @@ def write_run_outputs(spark: SparkSession, root: str) -> DataFrame:
 def supplier_price_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The cheapest and the dearest supplier per product name, unit and currency, at last known prices."""
     return prices.supplier_price_comparison(catalog_stock_lines(spark, root))
+
+
+def supplier_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each supplier's price level per run, from the products priced both in it and in the run before."""
+    return prices.supplier_price_index(catalog_items(spark, root).withColumn("unit", F.array_join("unit", "; ")))
+
+
+def field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of items with a value, per source, run and field, beside the run before."""
+    return coverage.field_coverage(read_raw_items(spark, root))
