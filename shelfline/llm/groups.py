@@ -8,7 +8,7 @@ so what leaves it never grows with the square of a group.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,19 @@ def shared_signatures(signatures: DataFrame) -> DataFrame:
     """(hub, id) from (signature, id): items that share a signature get the smallest of them as hub.
 
     Signatures of one item alone, and of its exact copies (which have its id), lead nowhere and are
-    dropped by an aggregate that starts in each task.
+    dropped by an aggregate that starts in each task.  That aggregate also names both items of a
+    signature that occurs twice; only those that occur more often are looked up again.
     """
     hubs = staged(
-        signatures.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last"),
+        signatures.groupBy("signature")
+        .agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("n"))
+        .where("hub < last"),
         "group-hubs",
     )
-    return staged(
-        signatures.join(broadcast_if_small(hubs, HUBS_MOST), "signature").select("hub", "id").distinct(), "group-members"
-    )
+    pairs = hubs.where("n = 2").select("hub", F.explode(F.array("hub", "last")).alias("id"))
+    busy = hubs.where("n > 2").select("signature", "hub")
+    others = signatures.join(broadcast_if_small(busy, HUBS_MOST), "signature").select("hub", "id")
+    return staged(pairs.union(others).distinct(), "group-members")
 
 
 def in_tasks(members: DataFrame) -> DataFrame:
@@ -90,6 +94,24 @@ def spanning_links(linked: np.ndarray) -> np.ndarray:
     return near
 
 
+def _link_matrices(table: pa.Table, compare: Compare) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each hub's members in one task's ``table``, with the links among them that this task looks for."""
+    # One copy of an item is enough, should it have come twice.
+    table = table.combine_chunks().sort_by([("hub", "ascending"), ("id", "ascending")])
+    hubs = table.column("hub").to_numpy()
+    cuts = [0, *(np.flatnonzero(hubs[1:] != hubs[:-1]) + 1).tolist(), len(hubs)]
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        if high - low < 2:
+            continue
+        group = table.slice(low, high - low)
+        ids = group.column("id").to_numpy()
+        linked = compare(group) & (ids[:, None] != ids[None, :])
+        if group.column("side").null_count < len(group):
+            side = group.column("side").to_numpy(zero_copy_only=False).astype(bool)
+            linked &= side[:, None] != side[None, :]
+        yield group, linked
+
+
 def linked_items(dealt: DataFrame, compare: Compare, weights: str | None = None) -> DataFrame:
     """(id, n_links, near) for the items with links among ``dealt`` (task, side, hub, id, and values).
 
@@ -98,20 +120,9 @@ def linked_items(dealt: DataFrame, compare: Compare, weights: str | None = None)
     """
 
     def run(table: pa.Table) -> pa.Table:
-        # One copy of an item is enough, should it have come twice.
-        table = table.combine_chunks().sort_by([("hub", "ascending"), ("id", "ascending")])
-        hubs = table.column("hub").to_numpy()
-        cuts = [0, *(np.flatnonzero(hubs[1:] != hubs[:-1]) + 1).tolist(), len(hubs)]
         found: list[np.ndarray] = []
-        for low, high in zip(cuts, cuts[1:], strict=False):
-            if high - low < 2:
-                continue
-            group = table.slice(low, high - low)
+        for group, linked in _link_matrices(table, compare):
             ids = group.column("id").to_numpy()
-            linked = compare(group) & (ids[:, None] != ids[None, :])
-            if group.column("side").null_count < len(group):
-                side = group.column("side").to_numpy(zero_copy_only=False).astype(bool)
-                linked &= side[:, None] != side[None, :]
             rows = np.flatnonzero(linked.any(axis=1))
             if len(rows):
                 counts = linked @ group.column(weights).to_numpy() if weights else linked.sum(axis=1)
@@ -122,6 +133,19 @@ def linked_items(dealt: DataFrame, compare: Compare, weights: str | None = None)
     return dealt.groupBy("task").applyInArrow(run, LINKS)
 
 
+def likely_members(dealt: DataFrame, compare: Compare) -> DataFrame:
+    """(hub, id, weight) for the members of ``dealt`` that ``compare`` can't rule out with every other one.
+
+    As `linked_items`, for a first look at small summaries before whole items travel.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        kept = [group.select(["hub", "id", "weight"]).filter(linked.any(axis=1)) for group, linked in _link_matrices(table, compare)]
+        return pa.concat_tables(kept) if kept else table.select(["hub", "id", "weight"]).slice(0, 0)
+
+    return dealt.groupBy("task").applyInArrow(run, "hub bigint, id bigint, weight bigint").distinct()
+
+
 def jaccard_links(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Links between sets with 100 * intersection >= percent * union.
 

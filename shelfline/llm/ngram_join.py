@@ -5,7 +5,8 @@ found in many documents come last in that order.  A document is indexed by singl
 rare ones fill its prefix.  If they don't, the prefix is extended into the frequent items, which are
 dealt to classes, and pairs of the same class are indexed: a pair is far rarer than each of its items.
 Each class can hide one shared item, so the prefix is longer by the number of classes met.  Every
-similar pair then shares a signature, and all candidates are verified with their whole sets.
+similar pair then shares a signature.  Small counts of each set's items, which bound how many two sets
+can share, rule out most candidates; all others are verified with their whole sets.
 
 Which items count as frequent changes how much work there is, never the result.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
-from shelfline.llm.groups import in_tasks, jaccard_links, linked_items, shared_signatures
+from shelfline.llm.groups import in_tasks, jaccard_links, likely_members, linked_items, shared_signatures
 from shelfline.llm.tables import keyed, staged
 from shelfline.llm.text_arrays import is_space, lower_ascii, mix, span_hashes, spans, text_slices, utf8_column
 from shelfline.operators.joins import broadcast_if_small
@@ -119,6 +120,43 @@ def signatures(items: np.ndarray, frequent: ItemSet, percent: int = PERCENT) ->
     return np.unique(np.concatenate(found))
 
 
+def bucket_counts(items: np.ndarray) -> np.ndarray:
+    """How many items of a sorted set fall into each of its buckets: a byte for 4 to 8 items.
+
+    The sum of the smaller counts of two sets is never below the number of items they share.
+    """
+    bits = max(3, len(items).bit_length() - 3)
+    counts = np.bincount((items >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    if counts.max() > 255:  # too many for a byte: let any other set seem to be shared whole
+        counts[:] = 255
+    return counts.astype(np.uint8)
+
+
+def possible_links(counts: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of sets that may have 100 * intersection >= percent * union, going by `bucket_counts`.
+
+    ``percent`` is over 50, so that linked sets have equally many buckets or one twice as many.
+    """
+    linked = np.zeros((len(counts), len(counts)), bool)
+
+    def mark(rows: np.ndarray, row_counts: np.ndarray, others: np.ndarray, other_counts: np.ndarray) -> None:
+        for row, own in zip(rows, row_counts, strict=True):
+            shared = np.minimum(own, other_counts).sum(axis=1, dtype=np.int64)
+            possible = 100 * shared >= percent * (sizes[row] + sizes[others] - shared)
+            linked[row, others] |= possible
+            linked[others, row] |= possible
+
+    buckets = np.array([len(one) for one in counts])
+    levels = {int(n): np.flatnonzero(buckets == n) for n in np.unique(buckets)}
+    stacked = {n: np.stack([counts[row] for row in rows]) for n, rows in levels.items()}
+    for n, rows in levels.items():
+        mark(rows, stacked[n], rows, stacked[n])
+        if n // 2 in levels:
+            halved = stacked[n].reshape(len(rows), n // 2, 2).sum(axis=2, dtype=np.uint16)
+            mark(rows, halved, levels[n // 2], stacked[n // 2])
+    return linked
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Items that occur in several sets of a stretch of documents, with their number."""
     held: list[np.ndarray] = []
@@ -168,19 +206,27 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, found = [], [], []
+            ids, sizes, counts, found = [], [], [], []
             for items in shingle_sets(batch.column("text")):
                 ids.append(set_id(items))
                 sizes.append(len(items))
+                counts.append(bucket_counts(items).tobytes())
                 found.append(signatures(items, shared.value, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                ["key", "doc_id", "id", "n_shingles", "signatures"],
+                [
+                    batch.column("key"),
+                    batch.column("doc_id"),
+                    pa.array(ids, pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(counts, pa.binary()),
+                    pa.array(found, pa.list_(pa.int64())),
+                ],
+                ["key", "doc_id", "id", "n_shingles", "counts", "signatures"],
             )
 
     rows = keyed(documents.select(F.col("doc_id").cast("bigint"), "text")).select("key", "row.*")
     sets = staged(
-        rows.mapInArrow(index, "key bigint, doc_id bigint, id bigint, n_shingles bigint, signatures array<bigint>"),
+        rows.mapInArrow(index, "key bigint, doc_id bigint, id bigint, n_shingles bigint, counts binary, signatures array<bigint>"),
         "ngram-sets",
     )
     members = _of_like_size(
@@ -188,6 +234,17 @@ def near_duplicate_documents(documents: DataFrame, percent: int = PERCENT) -> Da
         sets.groupBy("id").agg(F.min("n_shingles").alias("weight")),
         percent,
     )
+
+    def possible(group: pa.Table) -> np.ndarray:
+        counts = [np.frombuffer(one, np.uint8) for one in group.column("counts").to_pylist()]
+        return possible_links(counts, group.column("weight").to_numpy(), percent)
+
+    counted = sets.join(broadcast_if_small(members.select("id").distinct(), KEYS_MOST), "id").select(
+        "id", F.col("n_shingles").alias("weight"), "counts"
+    )
+    members = staged(
+        likely_members(in_tasks(members).join(counted.dropDuplicates(["id"]), "id"), possible), "ngram-likely"
+    )
     chosen = staged(
         sets.join(broadcast_if_small(members.select("id").distinct(), KEYS_MOST), "id").groupBy("id").agg(F.min("key").alias("key")),
         "ngram-chosen",

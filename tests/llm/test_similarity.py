@@ -93,6 +93,23 @@ def test_similar_sets_share_a_signature(common):
             assert np.intersect1d(ngram_join.signatures(base, frequent), ngram_join.signatures(one, frequent)).size
 
 
+def test_bucket_counts_rule_out_no_similar_pair():
+    chance = np.random.default_rng(8)
+    sets = [np.zeros(0, np.uint64)]
+    for size in (1, 3, 7, 8, 9, 60, 64, 70, 500, 520, 5000):
+        base = chance.integers(0, 2**64, size, np.uint64)
+        for changed in (0, size // 12, size // 3, size):
+            sets.append(np.unique(np.concatenate([base[changed:], chance.integers(0, 2**64, changed, np.uint64)])))
+    crowded = np.arange(1000, dtype=np.uint64)  # all in one bucket
+    sets += [crowded, crowded[50:]]
+    sizes = np.array([len(one) for one in sets])
+    possible = ngram_join.possible_links([ngram_join.bucket_counts(one) for one in sets], sizes, 80)
+    linked = np.array([[len(a) > 0 and alike(set(a.tolist()), set(b.tolist())) for b in sets] for a in sets])
+    assert not (linked & ~possible).any()
+    large = (sizes >= 60) & (sizes < 5000 + 1) & (np.arange(len(sets)) < len(sets) - 2)
+    assert possible[large][:, large].sum() < 1.5 * linked[large][:, large].sum()
+
+
 def test_lines(spark):
     long = "This sentence is long enough to be compared with every other one in the table"
     rows = [
