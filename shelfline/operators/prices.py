@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType
 
 from shelfline.functions.text import clean_text
 from shelfline.operators.joins import broadcast_if_small
+from shelfline.session import fresh_dir
+from shelfline.sinks.tables import stage
 
 PRODUCT = ["product", "unit", "currency"]
 
@@ -99,6 +101,8 @@ def supplier_price_index(items: DataFrame) -> DataFrame:
     """
     lowest = F.array_min(F.filter(F.transform("stocks", lambda s: s["price"]), lambda price: price > 0))
     spelled = items.groupBy("source", "run_id", "name", "unit", "currency").agg(F.min(lowest).alias("price"))
+    # Both the runs and the prices come from it: written once, so that the items are validated once.
+    spelled = stage(spelled, fresh_dir(items.sparkSession, "run-prices"))
     by_run = Window.partitionBy("source").orderBy("run_id")
     runs = spelled.select("source", "run_id").distinct().withColumn("_next", F.lead("run_id").over(by_run))
     named = spelled.filter("price is not null").withColumns(

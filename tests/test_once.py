@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import urls as U
 from shelfline.functions.once import once
 from shelfline.operators.links import allowed_links
+from shelfline.operators.prices import supplier_price_index
 from shelfline.operators.validate import accepted, check_items
 
 
@@ -29,3 +30,23 @@ def test_allowed_links_split_each_url_once(spark):
     links = spark.range(1).select(F.lit("s").alias("source"), F.col("id").cast("string").alias("from_url"), F.col("id").cast("string").alias("href"))
     sources = spark.sql("select 's' as source, 'a.example' as allowed_domain")
     assert _plan(allowed_links(links, sources)).count("[^?#]*") <= 3
+
+
+def test_price_index_computes_its_items_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(name: str) -> str:
+        seen.add(1)
+        return name
+
+    rows = [("s", run, "Sheet", price) for run, price in (("r1", 10.0), ("r2", 20.0))]
+    items = spark.createDataFrame(rows, "source string, run_id string, name string, price double").select(
+        "source",
+        "run_id",
+        F.udf(count, "string")("name").alias("name"),
+        F.array(F.struct("price")).alias("stocks"),
+        F.lit("pc").alias("unit"),
+        F.lit("RUB").alias("currency"),
+    )
+    assert [(r["run_id"], r["matched"], round(r["price_index"])) for r in supplier_price_index(items).orderBy("run_id").collect()] == [("r1", 0, 100), ("r2", 1, 200)]
+    assert seen.value == len(rows)
