@@ -50,3 +50,6 @@ def test_catalog_context(spark):
     assert got[13] == ""
     plain = {r["capture_id"]: r["category"] for r in links_plan.attach_context(spark, root).collect()}
     assert plain[11] == "Sub" and plain[12] == "стенды" and plain[13] == "Новинки"
+    for context in (links_plan.attach_context, links_plan.catalog_context):
+        whole = {r for r in context(spark, root).collect() if r["capture_id"] in (10, 11)}
+        assert whole and set(context(spark, root, "spec_page").collect()) == whole
