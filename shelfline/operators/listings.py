@@ -12,6 +12,8 @@ from shelfline.operators import layouts as Y
 from shelfline.operators.captures import distinct_pages, is_ok
 from shelfline.operators.chains import follow_chains, spread_along
 from shelfline.operators.links import sources_of_layout
+from shelfline.session import fresh_dir
+from shelfline.sinks.tables import stage
 from shelfline.sources.html_nodes import with_nodes
 
 RUN = ["source", "run_id"]
@@ -87,7 +89,8 @@ def next_page_chains(facts: DataFrame) -> DataFrame:
     ``ended`` is no_products (a specification-card listing without any), no_next, missing (the next
     page is no listing of that run) or loop (it is in the chain already).
     """
-    listings = _next_listings(facts)
+    # Read in many rounds, so written once: resolving its URLs is most of the work.
+    listings = stage(_next_listings(facts), fresh_dir(facts.sparkSession, "next-listings"))
     reasons = listings.filter("ended is not null").select(*RUN, F.col("node").alias("last"), "ended")
     chains = follow_chains(listings)
     columns = [*RUN, F.col("node").alias("url_key"), "length", F.col("last").alias("last_key")]

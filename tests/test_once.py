@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import urls as U
 from shelfline.functions.once import once
 from shelfline.operators.links import allowed_links
+from shelfline.operators.listings import next_page_chains
 from shelfline.operators.prices import supplier_price_index
 from shelfline.operators.validate import accepted, check_items
 
@@ -50,3 +51,20 @@ def test_price_index_computes_its_items_once(spark):
     )
     assert [(r["run_id"], r["matched"], round(r["price_index"])) for r in supplier_price_index(items).orderBy("run_id").collect()] == [("r1", 0, 100), ("r2", 1, 200)]
     assert seen.value == len(rows)
+
+
+def test_next_pages_are_resolved_once_for_all_rounds(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(url: str) -> str:
+        seen.add(1)
+        return url
+
+    pages = [f"https://a.example/{n}" for n in range(6)]
+    rows = [("s", "r", page, following) for page, following in zip(pages, [*pages[1:], None])]
+    facts = spark.createDataFrame(rows, "source string, run_id string, url_key string, next_href string").select(
+        "*", F.lit(True).alias("is_listing"), F.lit(False).alias("stops"), F.udf(count, "string")("url_key").alias("final_url")
+    )
+    found = next_page_chains(facts).collect()
+    assert sorted(r["length"] for r in found) == [1, 2, 3, 4, 5, 6]
+    assert seen.value <= len(rows)
