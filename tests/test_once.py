@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shelfline.functions import html as H
 from shelfline.functions import urls as U
 from shelfline.functions.once import once
 from shelfline.operators.links import allowed_links
@@ -33,6 +34,16 @@ def test_allowed_links_split_each_url_once(spark):
     assert _plan(allowed_links(links, sources)).count("[^?#]*") <= 3
 
 
+def test_scope_of_a_search_is_found_once_not_at_every_node(spark):
+    pages = spark.createDataFrame([], f"nodes {H.nodes_type_hint()}")
+    nodes = F.col("nodes")
+    inside = H.within_any(nodes, H.elements(nodes, H.tag_is("aside")), H.tag_is("a"))
+    texts = H.texts_of_all(nodes, H.elements(nodes, H.tag_is("aside")))
+    for found in (inside, texts, H.next_element_siblings(nodes, H.first(H.elements(nodes, H.tag_is("aside"))))):
+        # Explained before it is optimized: an empty table would leave nothing to see.
+        assert pages.select(found.alias("found"))._jdf.queryExecution().analyzed().toString().count("= aside") == 1
+
+
 def test_price_index_computes_its_items_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
