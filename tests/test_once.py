@@ -22,6 +22,12 @@ def test_value_is_used_as_it_is(spark):
     assert [r[0] for r in df.select(once(F.col("n"), lambda n: F.coalesce(n * n + n, F.lit(-1)))).collect()] == [6, -1]
 
 
+def test_accepted_items_are_parsed_once(spark):
+    items = spark.range(3).select(F.col("id").cast("string").alias("item"))
+    plan = _plan(accepted(check_items(items), []))
+    assert plan.lower().count("end of text") == 2  # the mark put behind the text, and the look for it
+
+
 def test_url_keys_split_each_url_once(spark):
     df = spark.range(1).select(F.lit("https://a.example/").alias("base"), F.col("id").cast("string").alias("href"))
     plan = _plan(df.select(U.url_key(U.resolve_url(F.col("base"), F.col("href"))).alias("key")))
